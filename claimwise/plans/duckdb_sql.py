@@ -59,3 +59,17 @@ def current(table: str, key: str) -> str:
 CURRENT_CLAIMS = current("claim_records", "claim_id")
 CURRENT_POLICIES = current("policy_records", "policy_id")
 CURRENT_CUSTOMERS = current("customer_records", "customer_id")
+
+
+CURRENT_CTES = f"""
+c AS (SELECT claim_id, policy_id, claim_date, claim_amount, status, description, loaded_at,
+             extract_id, {date_of('claim_date')} AS claim_day, {status_of('status')} AS status_value
+      FROM {CURRENT_CLAIMS}),
+p AS (SELECT policy_id, customer_id, policy_type, start_date, end_date, premium,
+             {date_of('start_date')} AS start_day, {date_of('end_date')} AS end_day,
+             {policy_type_of('policy_type')} AS type_value
+      FROM {CURRENT_POLICIES}),
+u AS (SELECT customer_id, name, dob, gender, region, {date_of('dob')} AS dob_day,
+             {region_of('region')} AS region_value, {gender_of('gender')} AS gender_value
+      FROM {CURRENT_CUSTOMERS})
+"""
