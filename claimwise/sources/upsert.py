@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from claimwise.operators.versions import latest_per_key
 
@@ -51,8 +52,14 @@ def merge_versions(
     buckets: int = DEFAULT_BUCKETS,
     staging_root: str | None = None,
 ) -> str:
-    """Merge ``batch`` into the bucketed current-state table at ``path``."""
-    columns = [c for c in spark.read.parquet(path).columns if c != BUCKET]
+    """Merge ``batch`` into the bucketed current-state table at ``path``.
+
+    A missing table is created from the batch.
+    """
+    try:
+        columns = [c for c in spark.read.parquet(path).columns if c != BUCKET]
+    except AnalysisException:
+        return write_current_table(batch, path, key, buckets)
     incoming = _bucketed(latest_per_key(batch.select(*columns), key), key, buckets)
     touched = incoming.select(BUCKET).distinct()
     stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
