@@ -46,8 +46,11 @@ def _slice(df: DataFrame, groups: list[str], order: list[str], partitions: int |
     return sliced.checkpoint(eager=True)
 
 
-def _same_group(left: DataFrame, right: DataFrame, groups: list[str]) -> Column:
-    conds = [left[g].eqNullSafe(right[g]) for g in groups]
+def _keys_match(groups: list[str], prefix: str, part: str | None = None) -> Column:
+    """Slice id (if given) and group columns equal their ``prefix``-renamed copies, NULLs equal."""
+    conds = [F.col(g).eqNullSafe(F.col(f"{prefix}{g}")) for g in groups]
+    if part:
+        conds.append(F.col(PART) == F.col(part))
     return reduce(lambda a, b: a & b, conds)
 
 
@@ -63,10 +66,9 @@ def _edge_groups(sliced: DataFrame, groups: list[str]) -> DataFrame:
 
 
 def _edge_rows(sliced: DataFrame, groups: list[str]) -> DataFrame:
-    edge = _edge_groups(sliced, groups)
+    edge = _edge_groups(sliced, groups).select(*[F.col(g).alias(f"_e_{g}") for g in groups])
     # At most two edge groups per slice, so this side is bounded by 2 x partitions.
-    cond = _same_group(sliced, edge, groups)
-    return sliced.join(F.broadcast(edge), cond, "left_semi")
+    return sliced.join(F.broadcast(edge), _keys_match(groups, "_e_"), "left_semi")
 
 
 def running_sum(
@@ -85,19 +87,26 @@ def running_sum(
     sliced = _slice(df, groups, order, partitions)
     seg = _edge_rows(sliced, groups).groupBy(PART, *groups).agg(F.sum(value).alias("_seg"))
     before = Window.partitionBy(*groups).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = seg.select(PART, *groups, F.coalesce(F.sum("_seg").over(before), F.lit(0)).alias("_carry"))
-    carry = carry.select(PART, *[F.col(g).alias(f"_c_{g}") for g in groups], "_carry")
-    cond = (sliced[PART] == carry[PART]) & reduce(
-        lambda a, b: a & b, [sliced[g].eqNullSafe(carry[f"_c_{g}"]) for g in groups]
+    carry = seg.select(
+        F.col(PART).alias("_c_part"),
+        *[F.col(g).alias(f"_c_{g}") for g in groups],
+        F.sum("_seg").over(before).alias("_carry"),
     )
+    # Join on uniquely named columns: carry derives from sliced, so columns
+    # taken from the two frames by name could denote the same attribute.
+    cond = _keys_match(groups, "_c_", "_c_part")
     # Bounded by the number of slices (at most three rows per slice).
-    with_carry = sliced.join(F.broadcast(carry), cond, "left").drop(carry[PART])
+    with_carry = sliced.join(F.broadcast(carry), cond, "left").drop("_c_part")
     local = Window.partitionBy(PART, *groups).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    result = with_carry.withColumn(
-        out, F.sum(value).over(local) + F.coalesce(F.col("_carry"), F.lit(0))
+    # As in SQL, the total is NULL only while every value so far is NULL;
+    # a slice that starts with NULL values still carries the earlier total.
+    here = F.sum(value).over(local)
+    total = F.when(here.isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
+        F.coalesce(here, F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     )
+    result = with_carry.withColumn(out, total)
     return result.drop("_carry", PART, *[f"_c_{g}" for g in groups])
 
 
@@ -122,9 +131,7 @@ def next_in_group(
         *[F.col(g).alias(f"_b_{g}") for g in groups],
         F.lead("_first").over(following).alias("_bridge"),
     )
-    cond = (with_local[PART] == bridge["_b_part"]) & reduce(
-        lambda a, b: a & b, [with_local[g].eqNullSafe(bridge[f"_b_{g}"]) for g in groups]
-    )
+    cond = _keys_match(groups, "_b_", "_b_part")
     # Bounded by the number of slices, as in running_sum.
     joined = with_local.join(F.broadcast(bridge), cond, "left")
     nxt = F.coalesce(F.col("_next"), F.col("_bridge"))

@@ -51,10 +51,10 @@ def exact_percentiles(
             F.floor("_pos").alias("_lo"), F.ceil("_pos").alias("_hi"),
         )
     )
-    same = reduce(lambda a, b: a & b, [cum[g].eqNullSafe(targets[f"_t_{g}"]) for g in groups]) if groups else F.lit(True)
-    start = cum["_cum"] - cum["_w"]
-    hits_lo = (start <= targets["_lo"]) & (targets["_lo"] < cum["_cum"])
-    hits_hi = (start <= targets["_hi"]) & (targets["_hi"] < cum["_cum"])
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in groups]) if groups else F.lit(True)
+    start = F.col("_cum") - F.col("_w")
+    hits_lo = (start <= F.col("_lo")) & (F.col("_lo") < F.col("_cum"))
+    hits_hi = (start <= F.col("_hi")) & (F.col("_hi") < F.col("_cum"))
     # Each row of ``cum`` is probed against its own group's few targets only.
     matched = cum.join(targets, same & (hits_lo | hits_hi), "inner").select(
         *[F.col(f"_t_{g}").alias(g) for g in groups], "_n", "_name", "_pos", "_lo",

@@ -26,22 +26,20 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per distinct ``key``: its row with the greatest ``order_col``.
 
-    Ties on ``(key, order_col)`` are broken by the remaining column values, so
-    the result is deterministic even if copies were to differ. With
-    ``versions_col`` the number of distinct ``order_col`` values per key (the
-    number of distinct versions) is added as that column.
+    Each column is taken with its own ``max_by``, so a caller that uses only
+    a few columns never shuffles the rest: the optimizer drops the unused
+    aggregates and the scan reads only the columns that are left. Rows tied
+    on ``(key, order_col)`` are copies, so the columns always come from one
+    version. With ``versions_col`` the number of distinct versions (distinct
+    ``order_col`` values) is added.
     """
     others = [c for c in df.columns if c not in (key, order_col)]
-    latest = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_latest")
-    aggs = [latest]
+    aggs = [F.max(order_col).alias(order_col)]
+    aggs += [F.max_by(c, order_col).alias(c) for c in others]
     if versions_col:
         aggs.append(F.count_distinct(order_col).alias(versions_col))
     out = df.groupBy(key).agg(*aggs)
-    cols = [F.col(f"_latest.{c}").alias(c) for c in df.columns if c != key]
-    select = [F.col(key)] + cols
-    ordered = [c for c in df.columns]
-    result = out.select(*select, *([F.col(versions_col)] if versions_col else []))
-    return result.select(*ordered, *([versions_col] if versions_col else []))
+    return out.select(*df.columns, *([versions_col] if versions_col else []))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -19,14 +19,14 @@ def skewed(spark):
     return base
 
 
-@pytest.mark.parametrize("parts", [1, 3, 16])
+@pytest.mark.parametrize("parts", [1, 3, 16, 29, 64])
 def test_running_sum_matches_window(skewed, parts):
     got = running_sum(skewed, ["grp"], ["pos"], "v", "acc", partitions=parts)
     w = Window.partitionBy("grp").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    want = skewed.withColumn("want", F.coalesce(F.sum("v").over(w), F.lit(0.0)))
+    want = skewed.withColumn("want", F.sum("v").over(w))
     joined = got.join(want.drop("grp"), ["pos"], "full")
     assert joined.count() == skewed.count()
-    assert joined.filter(~F.coalesce(F.col("acc"), F.lit(0.0)).eqNullSafe(F.col("want"))).count() == 0
+    assert joined.filter(~F.col("acc").eqNullSafe(F.col("want"))).count() == 0
 
 
 @pytest.mark.parametrize("parts", [1, 4, 16])
@@ -38,3 +38,18 @@ def test_next_in_group_matches_lead(skewed, parts):
     assert joined.count() == skewed.count()
     bad = joined.filter(~F.col("next_pos").eqNullSafe(F.col("wp")) | ~F.col("next_v").eqNullSafe(F.col("wv")))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("parts", [2, 5, 11, 23])
+def test_running_sum_with_leading_nulls_in_a_slice(spark, parts):
+    # Long runs of NULL values inside one big group, so slices start with NULLs.
+    rows = spark.range(0, 3000).select(
+        F.lit("one").alias("grp"), F.col("id").alias("pos"),
+        F.when((F.col("id") % 100) < 60, F.lit(None)).otherwise(F.lit(1.0)).alias("v"),
+    )
+    got = running_sum(rows, ["grp"], ["pos"], "v", "acc", partitions=parts)
+    w = Window.partitionBy("grp").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    want = rows.select("pos", F.sum("v").over(w).alias("want"))
+    joined = got.join(want, ["pos"])
+    assert joined.count() == 3000
+    assert joined.filter(~F.col("acc").eqNullSafe(F.col("want"))).count() == 0
