@@ -1,15 +1,23 @@
 """Connected components of an edge list, as iterated DataFrame joins.
 
-Every node starts labelled with its own id. Each round, a node takes the
-smallest label among itself and its neighbours, and then the label of the
-node its label names (pointer jumping), which shortens long chains quickly.
-Labels only decrease, and the loop ends when a round changes none; the
-final label is the smallest id in the component.
+Every node starts labelled with its own id; a label always names a node of
+the same component and only ever decreases. Each round:
 
-Each round is two joins and an aggregation over the edges and labels. The
+1. every node takes the lowest label among itself and its neighbours;
+2. hooking: every label still in use (a root) takes the lowest label taken
+   in step 1 by any node that carried it, and passes it on to all of them;
+3. shortcutting: twice, a node takes the label of the node its label names.
+
+Hooking moves whole trees at once and shortcutting halves path lengths, so
+rounds grow with the logarithm of the component size rather than with its
+diameter. The loop ends when a round changes no label; every node then
+carries the smallest id of its component.
+
+Each round is a few joins and aggregations over the edges and labels; the
 labels are checkpointed to the session's checkpoint folder every round, so
-lineage stays short and a lost executor costs at most one round. The
-driver only sees the count of changed labels.
+lineage stays short and a lost executor costs at most one round. Each row
+carries its previous label, so the driver learns whether anything moved from
+a count over the checkpointed round, not from another join.
 """
 
 from __future__ import annotations
@@ -19,6 +27,12 @@ from pyspark.sql import functions as F
 
 from claimwise.session import shared_root
 
+SHORTCUTS_PER_ROUND = 2
+
+
+def _lower(a: str, b: str) -> F.Column:
+    return F.least(F.col(a), F.coalesce(F.col(b), F.col(a)))
+
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
     """``(id, component)`` for every node; ``component`` is the smallest id reachable.
@@ -34,18 +48,26 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         ids = ids.unionByName(nodes.select("id"))
     labels = ids.distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), "label"
+        offers = (
+            links.join(labels.select(F.col("id").alias("dst"), "label"), "dst")
+            .groupBy(F.col("src").alias("id"))
+            .agg(F.min("label").alias("offer"))
+        )
+        low = labels.join(offers, "id", "left").select(
+            "id", F.col("label").alias("old"), _lower("label", "offer").alias("low")
+        )
+        hooks = low.groupBy(F.col("old").alias("root")).agg(F.min("low").alias("hooked"))
+        step = low.join(hooks, F.col("old") == F.col("root"), "left").select(
+            "id", "old", _lower("low", "hooked").alias("label")
         )
-        lowest = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        parent = lowest.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = lowest.join(parent, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = jumped
-        if changed == 0:
+        for _ in range(SHORTCUTS_PER_ROUND):
+            parents = step.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
+            step = step.join(parents, F.col("label") == F.col("pid"), "left").select(
+                "id", "old", _lower("label", "plabel").alias("label")
+            )
+        step = step.checkpoint(eager=True)
+        moved = step.filter(F.col("label") != F.col("old")).count()
+        labels = step.select("id", "label")
+        if moved == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
