@@ -305,3 +305,88 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join([
     _profile_sql("customer_records", ["customer_id", "name", "dob", "gender", "region", "loaded_at",
                                       "extract_id"]),
 ])
+
+
+# ---------------------------------------------------------------- late_arriving_claims
+
+LATE_ARRIVAL_DAYS = 60
+
+
+def late_arriving_claims(claims: DataFrame, min_delay_days: int = LATE_ARRIVAL_DAYS) -> DataFrame:
+    """Claims first reported more than ``min_delay_days`` after the date of loss.
+
+    The delay runs from the loss date of the claim's current version to the
+    arrival of its first version, so later corrections do not hide lag.
+    """
+    per_claim = claims.groupBy("claim_id").agg(
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max_by("policy_id", "loaded_at").alias("policy_id"),
+        F.max_by("claim_date", "loaded_at").alias("claim_date"),
+    )
+    day = parse_date_text("claim_date")
+    delay = F.datediff(F.to_date("first_loaded_at"), day)
+    return per_claim.select(
+        "claim_id", "policy_id", day.alias("claim_date"), "first_loaded_at", delay.alias("delay_days")
+    ).filter(F.col("delay_days") > min_delay_days)
+
+
+def late_arriving_claims_job(spark: SparkSession, root: str) -> DataFrame:
+    return late_arriving_claims(RawZone(spark, root).claims)
+
+
+LATE_ARRIVING_CLAIMS_SQL = f"""
+WITH f AS (SELECT claim_id, min(loaded_at) AS first_loaded_at FROM claim_records GROUP BY 1),
+c AS {q.CURRENT_CLAIMS}
+SELECT c.claim_id, c.policy_id, {q.date_of('c.claim_date')} AS claim_date, f.first_loaded_at,
+       CAST(date_diff('day', {q.date_of('c.claim_date')}, CAST(f.first_loaded_at AS DATE)) AS INT) AS delay_days
+FROM c JOIN f USING (claim_id)
+WHERE date_diff('day', {q.date_of('c.claim_date')}, CAST(f.first_loaded_at AS DATE)) > 60
+"""
+
+
+# ---------------------------------------------------------------- extract_load_reconciliation
+
+ENTITY_OF_TABLE = {"claim_records": "claims", "policy_records": "policies", "customer_records": "customers"}
+
+
+def extract_load_reconciliation(raw: RawZone) -> DataFrame:
+    """Rows per extract in the raw tables against the manifest.
+
+    ``finding`` is ``ok``, ``no_rows`` (listed, nothing loaded),
+    ``not_in_manifest`` (rows carry an unlisted extract id) or
+    ``entity_mismatch`` (rows sit in another entity's table).
+    """
+    counted = None
+    for table, entity in ENTITY_OF_TABLE.items():
+        part = raw.table(table).groupBy("extract_id").agg(F.count(F.lit(1)).alias("rows")).withColumn(
+            "table_entity", F.lit(entity)
+        )
+        counted = part if counted is None else counted.unionByName(part)
+    manifest = raw.extracts.select("extract_id", F.col("entity").alias("manifest_entity"))
+    joined = manifest.join(counted, "extract_id", "full")
+    finding = (
+        F.when(F.col("manifest_entity").isNull(), F.lit("not_in_manifest"))
+        .when(F.col("table_entity").isNull(), F.lit("no_rows"))
+        .when(F.col("manifest_entity") != F.col("table_entity"), F.lit("entity_mismatch"))
+        .otherwise(F.lit("ok"))
+    )
+    return joined.select(
+        "extract_id", "manifest_entity", "table_entity",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_loaded"), finding.alias("finding"),
+    )
+
+
+def extract_load_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    return extract_load_reconciliation(RawZone(spark, root))
+
+
+EXTRACT_LOAD_RECONCILIATION_SQL = """
+WITH t AS (SELECT extract_id, 'claims' AS table_entity, count(*) AS n FROM claim_records GROUP BY 1
+           UNION ALL SELECT extract_id, 'policies', count(*) FROM policy_records GROUP BY 1
+           UNION ALL SELECT extract_id, 'customers', count(*) FROM customer_records GROUP BY 1)
+SELECT coalesce(m.extract_id, t.extract_id) AS extract_id, m.entity AS manifest_entity, t.table_entity,
+       coalesce(t.n, 0) AS rows_loaded,
+       CASE WHEN m.entity IS NULL THEN 'not_in_manifest' WHEN t.table_entity IS NULL THEN 'no_rows'
+            WHEN m.entity <> t.table_entity THEN 'entity_mismatch' ELSE 'ok' END AS finding
+FROM extract_files m FULL JOIN t ON m.extract_id = t.extract_id
+"""

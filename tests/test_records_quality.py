@@ -53,3 +53,16 @@ def test_every_row_lands_once(spark, data_dir, tmp_path):
     assert c.count() + qn.count() == claims.count()
     assert c.filter(F.size("reasons") > 0).count() == 0
     assert qn.filter(F.size("reasons") == 0).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (ql.late_arriving_claims_job, ql.LATE_ARRIVING_CLAIMS_SQL),
+        (ql.extract_load_reconciliation_job, ql.EXTRACT_LOAD_RECONCILIATION_SQL),
+    ],
+)
+def test_added_quality_jobs_match_sql(spark, data_dir, scale, job, sql):
+    folder = f"{data_dir}/{scale}"
+    assert_same_rows(job(spark, folder), duck_connection(folder), sql)
