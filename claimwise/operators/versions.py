@@ -4,15 +4,14 @@ Each change to a record arrives as a new full row with a later ``loaded_at``.
 The current row of a key is its row with the latest ``loaded_at``; rows that
 share key and ``loaded_at`` are copies of one another.
 
-``latest_per_key`` is a single hash aggregation keyed by the record id. Spark
-runs it as a map-side partial aggregate followed by one shuffle, so no key's
-versions ever need to meet in a sort, and a key with many versions is
-combined before it is shuffled.
+``latest_per_key`` keeps the first row per record id in descending version
+order. Spark trims each task's rows to one per key before the single
+shuffle on the id, so a key with many versions is reduced before it moves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "loaded_at"
@@ -26,20 +25,27 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per distinct ``key``: its row with the greatest ``order_col``.
 
-    Each column is taken with its own ``max_by``, so a caller that uses only
-    a few columns never shuffles the rest: the optimizer drops the unused
-    aggregates and the scan reads only the columns that are left. Rows tied
-    on ``(key, order_col)`` are copies, so the columns always come from one
-    version. With ``versions_col`` the number of distinct versions (distinct
-    ``order_col`` values) is added.
+    Rows tied on ``(key, order_col)`` are copies, so any of them is the
+    current row. Without ``versions_col`` this is a ``row_number() = 1``
+    filter, which Spark runs with a partial group limit before the shuffle:
+    every task forwards at most one row per key, so the shuffle carries at
+    most (keys x tasks) rows however many versions a key has, and columns the
+    caller never uses are pruned from the scan.
+
+    With ``versions_col`` the number of distinct versions (distinct
+    ``order_col`` values) is added; that needs every version, so it is one
+    aggregation with each column taken by its own ``max_by``.
     """
+    if not versions_col:
+        latest_first = Window.partitionBy(key).orderBy(F.col(order_col).desc())
+        ranked = df.withColumn("_version_rank", F.row_number().over(latest_first))
+        return ranked.filter(F.col("_version_rank") == 1).drop("_version_rank")
     others = [c for c in df.columns if c not in (key, order_col)]
     aggs = [F.max(order_col).alias(order_col)]
     aggs += [F.max_by(c, order_col).alias(c) for c in others]
-    if versions_col:
-        aggs.append(F.count_distinct(order_col).alias(versions_col))
+    aggs.append(F.count_distinct(order_col).alias(versions_col))
     out = df.groupBy(key).agg(*aggs)
-    return out.select(*df.columns, *([versions_col] if versions_col else []))
+    return out.select(*df.columns, versions_col)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
