@@ -5,6 +5,7 @@ from claimwise.functions.dates import (
     age_in_years,
     duration_months,
     parse_date_text,
+    utc_date,
 )
 from claimwise.functions.labels import (
     canonical_gender,
@@ -19,6 +20,7 @@ __all__ = [
     "age_in_years",
     "duration_months",
     "parse_date_text",
+    "utc_date",
     "canonical_gender",
     "canonical_policy_type",
     "canonical_region",

@@ -66,3 +66,11 @@ def duration_months(start: Column, end: Column) -> Column:
     return F.when(start.isNull() | end.isNull(), F.lit(None).cast("int")).when(
         whole, months.cast("int")
     ).otherwise(partial)
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

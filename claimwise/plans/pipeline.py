@@ -104,3 +104,9 @@ def nightly_full_refresh(
     for name in paths:
         table_preview(spark, f"`{database}`.`{name}`").collect()
     return paths
+
+
+def run_pipeline(spark: SparkSession, root: str, as_of: dt.date | None = None) -> dict[str, str]:
+    """Full refresh of a zone laid out as ``<root>/raw`` and ``<root>/processed``."""
+    base = root.rstrip("/")
+    return refresh_processed_zone(spark, f"{base}/raw", f"{base}/processed", as_of)

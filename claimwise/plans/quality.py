@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.functions.dates import AS_OF, parse_date_text
+from claimwise.functions.dates import AS_OF, parse_date_text, utc_date
 from claimwise.functions.labels import (
     canonical_policy_type,
     canonical_region,
@@ -324,7 +324,7 @@ def late_arriving_claims(claims: DataFrame, min_delay_days: int = LATE_ARRIVAL_D
         F.max_by("claim_date", "loaded_at").alias("claim_date"),
     )
     day = parse_date_text("claim_date")
-    delay = F.datediff(F.to_date("first_loaded_at"), day)
+    delay = F.datediff(utc_date("first_loaded_at"), day)
     return per_claim.select(
         "claim_id", "policy_id", day.alias("claim_date"), "first_loaded_at", delay.alias("delay_days")
     ).filter(F.col("delay_days") > min_delay_days)

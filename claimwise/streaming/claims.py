@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimwise.functions.dates import AS_OF, parse_date_text
+from claimwise.functions.dates import AS_OF, parse_date_text, utc_date
 from claimwise.functions.labels import canonical_status
 from claimwise.plans.processed import claims_with_details, customer_age, policy_duration
 from claimwise.schemas import CLAIM_RECORDS
@@ -114,7 +114,7 @@ def daily_claim_counts(stream: DataFrame, out: str, checkpoint: str) -> Streamin
     decades of data; each batch rewrites that small result table whole.
     """
     counts = stream.groupBy(
-        F.to_date("loaded_at").alias("load_day"), canonical_status("status").alias("status")
+        utc_date("loaded_at").alias("load_day"), canonical_status("status").alias("status")
     ).agg(F.count(F.lit(1)).alias("rows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -138,14 +138,15 @@ def late_claims_by_loss_day(
     stream's watermark (latest loss date seen minus ``delay``) passes the end
     of that day; claims that arrive for a day already closed are dropped.
     """
-    loss = stream.withColumn("loss_at", F.to_timestamp(parse_date_text("claim_date"))).filter(
-        F.col("loss_at").isNotNull()
-    )
+    # The loss day as the instant of its UTC midnight: windows are aligned to
+    # UTC days, so the day read back is the same in any session time zone.
+    midnight = F.timestamp_seconds(F.unix_date(parse_date_text("claim_date")).cast("long") * 86400)
+    loss = stream.withColumn("loss_at", midnight).filter(F.col("loss_at").isNotNull())
     per_day = (
         loss.withWatermark("loss_at", delay)
         .groupBy(F.window("loss_at", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("claims"))
-        .select(F.to_date("w.start").alias("loss_day"), "claims")
+        .select(utc_date("w.start").alias("loss_day"), "claims")
     )
     return (
         per_day.writeStream.format("parquet")

@@ -199,3 +199,29 @@ def test_incremental_load_resumes_without_loss_or_repeat(spark, data_dir, tmp_pa
     for table in ("claim_records", "policy_records", "customer_records"):
         loaded = incremental.raw_table(spark, raw, table).select(*RAW_SCHEMAS[table].fieldNames())
         assert _rows(loaded) == _rows(spark.read.parquet(f"{src}/{table}.parquet"))
+
+
+def test_inference_falls_back_to_text_and_double(spark, tmp_path):
+    # Made-up extract rows: one impossible date and one amount with cents.
+    folder = tmp_path / "claims"
+    folder.mkdir()
+    (folder / "part.csv").write_text(
+        "ClaimID,ClaimDate,ClaimAmount\nk1,2024-01-02,100\nk2,2023-02-30,250\nk3,2024-03-04,99.5\n"
+    )
+    df = csv_scan(spark, str(folder))
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    assert types == {"ClaimID": "string", "ClaimDate": "string", "ClaimAmount": "double"}
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    (empty / "part.csv").write_text("a,b\nx,\n")
+    assert csv_scan(spark, str(empty)).collect()[0]["b"] is None
+
+
+def test_run_pipeline_over_a_zone(spark, data_dir, tmp_path):
+    zone = tmp_path / "zone"
+    for table in ("claim_records", "policy_records", "customer_records"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").write.parquet(str(zone / "raw" / f"{table}.parquet"))
+    paths = pipeline.run_pipeline(spark, str(zone), dt.date(2025, 1, 1))
+    assert set(paths) == set(pipeline.PROCESSED_TABLES)
+    assert_same_rows(spark.read.parquet(paths["claims_with_details"]), duck_connection(f"{data_dir}/sf0.001"),
+                     CLAIMS_WITH_DETAILS_SQL)

@@ -79,3 +79,18 @@ def test_join_edge_cases(spark):
 def test_processed_matches_sql(spark, data_dir, scale, job, sql):
     folder = f"{data_dir}/{scale}"
     assert_same_rows(job(spark, folder), duck_connection(folder), sql)
+
+
+def test_utc_date_ignores_session_zone(spark):
+    from claimwise.functions.dates import utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 23, 30),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = df.select(F.to_timestamp(F.lit("2024-03-01 23:30:00+00:00")).alias("t"))
+        assert shifted.select(utc_date("t").alias("d")).first().d == dt.date(2024, 3, 1)
+        late = spark.sql("SELECT to_timestamp('2024-03-02 01:30:00+00:00') AS t")
+        assert late.select(utc_date("t").alias("d")).first().d == dt.date(2024, 3, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
