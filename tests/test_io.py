@@ -13,6 +13,7 @@ from claimwise.sources.landing import land_raw, landed_counts
 from claimwise.sources.sinks import check_output_path
 from tests.compare import assert_same_rows, duck_connection, normalized
 
+# Made-up rows for the test: commas, quotes, newlines, empty text, NULLs and spaces.
 TRICKY = [
     ("a,b", " lead", 1.5, dt.datetime(2020, 1, 1, 1, 2, 3, 456789)),
     ('q"uote', "", 2.0, None),

@@ -45,6 +45,7 @@ def test_duration_matches_months_between(spark):
 
 
 def test_join_edge_cases(spark):
+    # Made-up ids: duplicates, orphans, a NULL key and a wrong-case key.
     claims = spark.createDataFrame(
         [("k1", "pa"), ("k2", "pa"), ("k3", "pb"), ("k4", "px"), ("k5", None), ("k6", "pc"), ("k7", "PA")],
         "claim_id string, policy_id string",

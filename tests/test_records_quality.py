@@ -32,6 +32,7 @@ def test_matches_sql(spark, data_dir, scale, job, sql):
 
 
 def test_validation_reasons_on_made_up_rows(spark):
+    # Made-up claim rows, each failing different checks.
     rows = [
         ("k1", " ", "2024/01/02", -5.0, "approved "),
         ("k2", "P1", "2024-01-02", None, "Maybe"),
