@@ -33,19 +33,19 @@ def latest_per_key(
     caller never uses are pruned from the scan.
 
     With ``versions_col`` the number of distinct versions (distinct
-    ``order_col`` values) is added; that needs every version, so it is one
-    aggregation with each column taken by its own ``max_by``.
+    ``order_col`` values) is added. It is counted from the key and version
+    columns alone, with hash aggregations, and joined back on the key; both
+    sides come out partitioned by the key.
     """
+    latest_first = Window.partitionBy(key).orderBy(F.col(order_col).desc())
+    ranked = df.withColumn("_version_rank", F.row_number().over(latest_first))
+    latest = ranked.filter(F.col("_version_rank") == 1).drop("_version_rank")
     if not versions_col:
-        latest_first = Window.partitionBy(key).orderBy(F.col(order_col).desc())
-        ranked = df.withColumn("_version_rank", F.row_number().over(latest_first))
-        return ranked.filter(F.col("_version_rank") == 1).drop("_version_rank")
-    others = [c for c in df.columns if c not in (key, order_col)]
-    aggs = [F.max(order_col).alias(order_col)]
-    aggs += [F.max_by(c, order_col).alias(c) for c in others]
-    aggs.append(F.count_distinct(order_col).alias(versions_col))
-    out = df.groupBy(key).agg(*aggs)
-    return out.select(*df.columns, versions_col)
+        return latest
+    versions = (
+        df.select(key, order_col).distinct().groupBy(key).agg(F.count(F.lit(1)).alias(versions_col))
+    )
+    return latest.join(versions, key).select(*df.columns, versions_col)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
