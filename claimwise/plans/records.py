@@ -2,17 +2,18 @@
 current wide table, status transitions, decision times and the customer
 type-2 history.
 
-Every per-record window here is partitioned by a record id (claim or
-customer), and a record has only a handful of versions, so no window
-partition can grow with the data.
+Pairing a version with the next one of the same record uses the sliced
+``next_in_group`` operator, so even a record with an extreme number of
+versions is spread over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.functions.labels import canonical_status
+from claimwise.operators.ordered import next_in_group
 from claimwise.operators.versions import (
     current_claims,
     current_customers,
@@ -81,16 +82,18 @@ JOIN {q.CURRENT_CUSTOMERS} u ON p.customer_id = u.customer_id
 # ---------------------------------------------------------------- claim_status_transitions
 
 def claim_status_transitions(claims: DataFrame) -> DataFrame:
-    versions = claims.select("claim_id", "loaded_at", "status").dropDuplicates(["claim_id", "loaded_at"])
-    order = Window.partitionBy("claim_id").orderBy("loaded_at")
-    steps = versions.select(
-        F.lag(canonical_status("status")).over(order).alias("from_status"),
-        canonical_status("status").alias("to_status"),
-        (F.row_number().over(order) > 1).alias("has_previous"),
-    )
+    """Counts of (status, next status) over consecutive distinct versions of each claim.
+
+    Pairing each version with the next uses the sliced ``next_in_group``, so
+    a claim with any number of versions never has to fit in one task.
+    """
+    versions = claims.select(
+        "claim_id", "loaded_at", canonical_status("status").alias("status_value")
+    ).dropDuplicates(["claim_id", "loaded_at"])
+    paired = next_in_group(versions, ["claim_id"], ["loaded_at"], ["loaded_at", "status_value"])
     return (
-        steps.filter("has_previous")
-        .groupBy("from_status", "to_status")
+        paired.filter(F.col("next_loaded_at").isNotNull())
+        .groupBy(F.col("status_value").alias("from_status"), F.col("next_status_value").alias("to_status"))
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
 
@@ -150,13 +153,17 @@ FROM f JOIN d ON d.claim_id = f.claim_id AND d.rn = 1
 # ---------------------------------------------------------------- customer_history_intervals
 
 def customer_history_intervals(customers: DataFrame) -> DataFrame:
-    """Type-2 history: every distinct customer version with its validity interval."""
+    """Type-2 history: every distinct customer version with its validity interval.
+
+    A version is valid until the next version of the same customer arrives;
+    the next version is found with the sliced ``next_in_group``.
+    """
     versions = customers.dropDuplicates(["customer_id", "loaded_at"])
-    order = Window.partitionBy("customer_id").orderBy("loaded_at")
-    return versions.select(
+    paired = next_in_group(versions, ["customer_id"], ["loaded_at"], ["loaded_at"])
+    return paired.select(
         "customer_id", "name", "dob", "gender", "region",
         F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(order).alias("valid_to"),
+        F.col("next_loaded_at").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
