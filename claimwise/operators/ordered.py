@@ -71,26 +71,23 @@ def _edge_rows(sliced: DataFrame, groups: list[str]) -> DataFrame:
     return sliced.join(F.broadcast(edge), _keys_match(groups, "_e_"), "left_semi")
 
 
-def running_sum(
+def _running(
     df: DataFrame,
     groups: list[str],
     order: list[str],
     value: str,
     out: str,
-    partitions: int | None = None,
+    how: str,
+    partitions: int | None,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the row and all earlier rows of its group.
-
-    ``order`` should be unique within a group; rows tied on it are summed in
-    an arbitrary but consistent order.
-    """
+    agg = {"sum": F.sum, "max": F.max}[how]
     sliced = _slice(df, groups, order, partitions)
-    seg = _edge_rows(sliced, groups).groupBy(PART, *groups).agg(F.sum(value).alias("_seg"))
+    seg = _edge_rows(sliced, groups).groupBy(PART, *groups).agg(agg(value).alias("_seg"))
     before = Window.partitionBy(*groups).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = seg.select(
         F.col(PART).alias("_c_part"),
         *[F.col(g).alias(f"_c_{g}") for g in groups],
-        F.sum("_seg").over(before).alias("_carry"),
+        agg("_seg").over(before).alias("_carry"),
     )
     # Join on uniquely named columns: carry derives from sliced, so columns
     # taken from the two frames by name could denote the same attribute.
@@ -100,16 +97,51 @@ def running_sum(
     local = Window.partitionBy(PART, *groups).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    # As in SQL, the total is NULL only while every value so far is NULL;
-    # a slice that starts with NULL values still carries the earlier total.
-    here = F.sum(value).over(local)
-    total = F.when(here.isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
-        F.coalesce(here, F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
-    )
+    here = agg(value).over(local)
+    if how == "sum":
+        # As in SQL, the total is NULL only while every value so far is NULL;
+        # a slice that starts with NULL values still carries the earlier total.
+        total = F.when(here.isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
+            F.coalesce(here, F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
+        )
+    else:
+        total = F.greatest(here, F.col("_carry"))
     result = with_carry.withColumn(out, total)
     return result.drop("_carry", PART, *[f"_c_{g}" for g in groups])
 
 
+def running_sum(
+    df: DataFrame,
+    groups: list[str],
+    order: list[str],
+    value: str,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the row and all earlier rows of its group.
+
+    ``order`` should be unique within a group; rows tied on it are summed in
+    an arbitrary but consistent order.
+    """
+    return _running(df, groups, order, value, out, "sum", partitions)
+
+
+def running_max(
+    df: DataFrame,
+    groups: list[str],
+    order: list[str],
+    value: str,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the largest non-NULL ``value`` of the row and all earlier rows of its group.
+
+    With a struct value this carries the latest row of some kind forward, e.g.
+    the most recent event of a type before each row.
+    """
+    return _running(df, groups, order, value, out, "max", partitions)
+
+
 def next_in_group(
     df: DataFrame,
     groups: list[str],

@@ -3,7 +3,7 @@ chains of policy renewals.
 
 Both build an edge list without pairing all members of a group: members of a
 matching group are linked to the group's smallest id (a star), and renewal
-links come from a band join on 32-day buckets of the dates. The groups are
+links come from ordered scans over each holder's policy ends and starts. The groups are
 then the connected components of the edges (``operators.components``).
 """
 
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.operators.components import connected_components
+from claimwise.operators.ordered import next_in_group, running_max
 from claimwise.plans.current import CurrentZone
+from claimwise.session import shared_root
 from claimwise.sources.tables import RawZone
 
 RENEWAL_WINDOW_DAYS = 31
-_BUCKET_DAYS = RENEWAL_WINDOW_DAYS + 1
 
 
 def _star(members: DataFrame, group_cols: list[str], id_col: str) -> DataFrame:
@@ -58,35 +59,67 @@ def duplicate_customer_clusters_job(spark: SparkSession, root: str) -> DataFrame
     return duplicate_customer_clusters(CurrentZone.from_raw(raw), raw.policies)
 
 
-def _bucket(day: F.Column) -> F.Column:
-    return F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / _BUCKET_DAYS)
-
-
 def renewal_links(policies: DataFrame) -> DataFrame:
-    """A -> B when B starts 0 to 31 days after A ends, same holder and type.
-
-    B's start lies in A's end bucket or the next one, so each A is offered
-    to two buckets and only policies starting near its end are compared.
+    """Edges that connect exactly the renewal chains, without pairing a group.
+
+    A links to B when B starts 0 to 31 days after A ends (same holder and
+    type). The policies B links to form a run of consecutive policies in end
+    order, so for connectivity it is enough to link B to the last of them
+    (the latest end on or before B's start) and to link each pair of
+    consecutive ends that some start falls within 31 days of both. Both
+    kinds of edge come from ordered scans per (holder, type), so even a
+    holder with a huge number of policies yields at most two edges per
+    policy and never a pair per combination.
     """
+    groups = ["customer_id", "type_value"]
     ends = policies.select(
-        F.col("policy_id").alias("src"), "customer_id", "type_value", "end_day",
-        F.explode(F.array(_bucket(F.col("end_day")), _bucket(F.col("end_day")) + 1)).alias("bucket"),
+        *groups, F.unix_date("end_day").alias("d"), F.lit(0).alias("kind"), "policy_id"
     )
     starts = policies.select(
-        F.col("policy_id").alias("dst"), "customer_id", "type_value", "start_day",
-        _bucket(F.col("start_day")).alias("bucket"),
+        *groups, F.unix_date("start_day").alias("d"), F.lit(1).alias("kind"), "policy_id"
+    )
+    events = ends.unionByName(starts)
+    # Ends sort before starts on the same day, so a start sees ends of its own day.
+    latest_end = running_max(
+        events.withColumn("end_key", F.when(F.col("kind") == 0, F.struct("d", "policy_id"))),
+        groups, ["d", "kind", "policy_id"], "end_key", "last_end",
     )
-    gap = F.datediff(F.col("start_day"), F.col("end_day"))
-    return ends.join(starts, ["customer_id", "type_value", "bucket"]).filter(
-        gap.between(0, RENEWAL_WINDOW_DAYS)
-    ).select("src", "dst")
+    to_latest_end = latest_end.filter(
+        (F.col("kind") == 1)
+        & F.col("last_end").isNotNull()
+        & (F.col("d") - F.col("last_end.d") <= RENEWAL_WINDOW_DAYS)
+    ).select(F.col("policy_id").alias("src"), F.col("last_end.policy_id").alias("dst"))
+    # Earliest start on or after each end: a running max of the negated start
+    # day, scanning the events from the latest backwards.
+    backwards = events.select(
+        *groups, "policy_id", "kind", "d",
+        (-F.col("d")).alias("neg_d"), (-F.col("kind")).alias("neg_kind"),
+        F.when(F.col("kind") == 1, -F.col("d")).alias("neg_start"),
+    )
+    next_start = (
+        running_max(backwards, groups, ["neg_d", "neg_kind", "policy_id"], "neg_start", "later")
+        .filter(F.col("kind") == 0)
+        .select(F.col("policy_id").alias("next_policy_id"), (-F.col("later")).alias("first_start"))
+    )
+    consecutive = next_in_group(
+        ends.select(*groups, "policy_id", "d"), groups, ["d", "policy_id"], ["policy_id"]
+    ).filter(F.col("next_policy_id").isNotNull())
+    chained = consecutive.join(next_start, "next_policy_id").filter(
+        F.col("first_start") <= F.col("d") + RENEWAL_WINDOW_DAYS
+    ).select(F.col("policy_id").alias("src"), F.col("next_policy_id").alias("dst"))
+    return to_latest_end.unionByName(chained)
 
 
 def renewal_chains(cz: CurrentZone) -> DataFrame:
     eligible = cz.policies.filter(
         F.col("customer_id").isNotNull() & F.col("type_value").isNotNull()
         & F.col("start_day").isNotNull() & F.col("end_day").isNotNull()
-    )
+    ).select("policy_id", "customer_id", "type_value", "start_day", "end_day")
+    # Three ordered scans and the node list read these policies; materialize
+    # the narrow current set once in the checkpoint folder instead of
+    # recomputing the latest versions for each.
+    shared_root(eligible.sparkSession)
+    eligible = eligible.checkpoint(eager=True)
     comps = connected_components(renewal_links(eligible), eligible.select(F.col("policy_id").alias("id")))
     sized = comps.groupBy("component").agg(F.count(F.lit(1)).alias("chain_length"))
     return comps.join(sized, "component").select(

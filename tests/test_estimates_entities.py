@@ -74,3 +74,49 @@ def test_sample_is_reproducible_and_within_bounds(spark, data_dir):
         kept[r.status_value] = kept.get(r.status_value, 0) + 1
     for status, n in sizes.items():
         assert abs(kept.get(status, 0) - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
+
+
+def _brute_force_chains(rows):
+    """Union-find over every linked pair: the definition, for small inputs."""
+    parent = {r[0]: r[0] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a in rows:
+        for b in rows:
+            if a[1:3] == b[1:3] and 0 <= (b[3] - a[4]).days <= 31:
+                ra, rb = find(a[0]), find(b[0])
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    return {r[0]: find(r[0]) for r in rows}
+
+
+def test_renewal_links_on_a_crowded_holder(spark):
+    import datetime as dt
+    import random
+
+    # Made-up policies: one holder with hundreds of overlapping terms packed
+    # into a few weeks, plus small holders, so many policies share end and
+    # start days and slices cut through the holder.
+    rnd = random.Random(7)
+    base = dt.date(2020, 1, 1)
+    rows = []
+    for i in range(400):
+        start = base + dt.timedelta(days=rnd.randint(0, 120))
+        end = start + dt.timedelta(days=rnd.randint(-5, 90))
+        rows.append((f"P{i:05d}", "C1", "Auto", start, end))
+    for i in range(400, 520):
+        start = base + dt.timedelta(days=rnd.randint(0, 2000))
+        rows.append((f"P{i:05d}", f"C{i % 9}", rnd.choice(["Life", "Auto"]), start,
+                     start + dt.timedelta(days=rnd.randint(100, 700))))
+    df = spark.createDataFrame(rows, "policy_id string, customer_id string, type_value string, "
+                                     "start_day date, end_day date")
+    from claimwise.operators.components import connected_components
+
+    got = {r.id: r.component for r in connected_components(
+        en.renewal_links(df.repartition(5)), df.select(F.col("policy_id").alias("id"))).collect()}
+    assert got == _brute_force_chains(rows)

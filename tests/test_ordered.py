@@ -53,3 +53,15 @@ def test_running_sum_with_leading_nulls_in_a_slice(spark, parts):
     joined = got.join(want, ["pos"])
     assert joined.count() == 3000
     assert joined.filter(~F.col("acc").eqNullSafe(F.col("want"))).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 4, 16])
+def test_running_max_matches_window(skewed, parts):
+    from claimwise.operators.ordered import running_max
+
+    got = running_max(skewed, ["grp"], ["pos"], "v", "top", partitions=parts)
+    w = Window.partitionBy("grp").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    want = skewed.select("pos", F.max("v").over(w).alias("want"))
+    joined = got.join(want, ["pos"])
+    assert joined.count() == skewed.count()
+    assert joined.filter(~F.col("top").eqNullSafe(F.col("want"))).count() == 0
