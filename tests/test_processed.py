@@ -95,3 +95,45 @@ def test_utc_date_ignores_session_zone(spark):
         assert late.select(utc_date("t").alias("d")).first().d == dt.date(2024, 3, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_hot_policy_join_is_split_across_tasks(spark):
+    import contextlib
+    import io
+
+    # Made-up claims: a third of them on one hot policy.
+    claims = spark.range(0, 120000).select(
+        F.concat(F.lit("CL"), F.col("id").cast("string")).alias("claim_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("HOT"))
+        .otherwise(F.concat(F.lit("P"), (F.col("id") % 4000).cast("string"))).alias("policy_id"),
+        F.lit("2024-01-01").alias("claim_date"), F.lit(10.0).alias("claim_amount"), F.lit("Pending").alias("status"),
+    )
+    ids = spark.range(0, 4000).select(F.concat(F.lit("P"), F.col("id").cast("string")).alias("policy_id"))
+    policies = ids.unionByName(spark.createDataFrame([("HOT",)], "policy_id string")).select(
+        "policy_id", F.lit("C1").alias("customer_id"), F.lit("Auto").alias("policy_type"),
+        F.lit("2023-01-01").alias("start_date"), F.lit("2025-01-01").alias("end_date"), F.lit(1.0).alias("premium"),
+    )
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        joined = processed.claims_join_policies(claims, processed.policy_duration(policies))
+        assert len(joined.collect()) == 120000
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            joined.explain()
+        assert "isFinalPlan=true" in plan.getvalue()
+        assert "skew=true" in plan.getvalue()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
