@@ -2,14 +2,14 @@ import os
 import time
 
 import pytest
+from pyspark.sql import SparkSession
 
+from claimwise.session import build_session
+
+# Timestamps collected to Python are rendered in the process time zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from pyspark.sql import SparkSession  # noqa: E402
-
-from claimwise.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
