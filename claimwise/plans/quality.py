@@ -338,9 +338,9 @@ LATE_ARRIVING_CLAIMS_SQL = f"""
 WITH f AS (SELECT claim_id, min(loaded_at) AS first_loaded_at FROM claim_records GROUP BY 1),
 c AS {q.CURRENT_CLAIMS}
 SELECT c.claim_id, c.policy_id, {q.date_of('c.claim_date')} AS claim_date, f.first_loaded_at,
-       CAST(date_diff('day', {q.date_of('c.claim_date')}, CAST(f.first_loaded_at AS DATE)) AS INT) AS delay_days
+       CAST(date_diff('day', {q.date_of('c.claim_date')}, CAST(timezone('UTC', f.first_loaded_at) AS DATE)) AS INT) AS delay_days
 FROM c JOIN f USING (claim_id)
-WHERE date_diff('day', {q.date_of('c.claim_date')}, CAST(f.first_loaded_at AS DATE)) > 60
+WHERE date_diff('day', {q.date_of('c.claim_date')}, CAST(timezone('UTC', f.first_loaded_at) AS DATE)) > 60
 """
 
 
