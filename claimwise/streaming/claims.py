@@ -55,21 +55,32 @@ def enrich_claims(
 ) -> StreamingQuery:
     """Append each arriving claim joined to its policies and customers to the wide table.
 
-    The policy and customer sides are static tables joined to every
-    micro-batch; the file sink's log makes each batch's output appear exactly
-    once even if the batch is replayed after a stop.
+    Each micro-batch is joined as an ordinary batch job, where adaptive
+    execution can split the shuffle partition of a hot policy (it does not
+    re-plan inside a streaming plan). A batch writes its own folder
+    ``<out>/batch=<id>`` in overwrite mode, so a batch replayed after a stop
+    replaces its earlier output instead of adding to it.
     """
-    wide = claims_with_details(stream, policy_duration(policies), customer_age(customers, as_of))
+    policies_timed = policy_duration(policies)
+    customers_aged = customer_age(customers, as_of)
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        wide = claims_with_details(batch, policies_timed, customers_aged)
+        wide.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
+
     return (
-        wide.writeStream.format("parquet")
-        .option("path", out)
+        stream.writeStream.foreachBatch(append_batch)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_enriched(spark: SparkSession, out: str) -> DataFrame:
+    """The wide table written by ``enrich_claims``, without the batch folder column."""
+    return spark.read.parquet(out).drop("batch")
+
+
 def upsert_current_claims(
     stream: DataFrame, target: str, checkpoint: str, buckets: int = upsert.DEFAULT_BUCKETS
 ) -> StreamingQuery:

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from claimwise.plans.processed import CLAIMS_WITH_DETAILS_SQL
 from claimwise.sources import upsert
 from claimwise.streaming import claims as jobs
 from tests.compare import assert_same_rows, duck_connection, normalized
@@ -33,8 +34,12 @@ def test_stream_jobs_resume_and_match_sql(spark, arrivals, tmp_path):
     def stream():
         return jobs.claim_stream(spark, f"{source}/*", files_per_batch=1)
 
+    policies = spark.read.parquet(f"{folder}/policy_records.parquet")
+    customers = spark.read.parquet(f"{folder}/customer_records.parquet")
+
     def start_all():
         return [
+            jobs.enrich_claims(stream(), policies, customers, f"{work}/wide", f"{work}/ck_wide"),
             jobs.dedupe_claims(stream(), f"{work}/dedupe", f"{work}/ck_dedupe"),
             jobs.upsert_current_claims(stream(), f"{work}/current", f"{work}/ck_current", 8),
             jobs.daily_claim_counts(stream(), f"{work}/daily", f"{work}/ck_daily"),
@@ -46,6 +51,7 @@ def test_stream_jobs_resume_and_match_sql(spark, arrivals, tmp_path):
     for q in start_all():
         jobs.run_to_completion(q)
     con = duck_connection(folder)
+    assert_same_rows(jobs.read_enriched(spark, f"{work}/wide"), con, CLAIMS_WITH_DETAILS_SQL)
     assert_same_rows(spark.read.parquet(f"{work}/dedupe"), con, "SELECT DISTINCT * FROM claim_records")
     latest = """SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY claim_id
                 ORDER BY loaded_at DESC) AS rn FROM claim_records) WHERE rn = 1"""
