@@ -20,7 +20,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimwise.functions.dates import AS_OF, age_in_years, duration_months, parse_date_text
 from claimwise.plans import duckdb_sql as q
