@@ -34,9 +34,13 @@ POLICY_JOIN_COLUMNS = (
 CUSTOMER_JOIN_COLUMNS = ("customer_id", "name", "dob", "gender", "region", "age")
 
 
-def customer_age(customers: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
-    """Append ``age``: whole 365-day periods from ``dob`` to ``as_of``."""
-    return customers.withColumn("age", age_in_years(parse_date_text("dob"), as_of))
+def customer_age(customers: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Append ``age``: whole 365-day periods from ``dob`` to ``as_of``.
+
+    ``as_of`` defaults to today's date, taken once when the plan is built, so
+    every row of a run is aged against the same day.
+    """
+    return customers.withColumn("age", age_in_years(parse_date_text("dob"), as_of or dt.date.today()))
 
 
 def policy_duration(policies: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def claims_with_details(
 
 
 def wide_table(
-    claims: DataFrame, policies: DataFrame, customers: DataFrame, as_of: dt.date | str = AS_OF
+    claims: DataFrame, policies: DataFrame, customers: DataFrame, as_of: dt.date | str | None = None
 ) -> DataFrame:
     """Derive age and duration from raw tables and build the wide table."""
     return claims_with_details(claims, policy_duration(policies), customer_age(customers, as_of))

@@ -9,9 +9,12 @@ versions is spread over several tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwise.functions.dates import AS_OF
 from claimwise.functions.labels import canonical_status
 from claimwise.operators.ordered import next_in_group
 from claimwise.operators.versions import (
@@ -58,14 +61,16 @@ def dedupe_exact_repeats_job(spark: SparkSession, root: str) -> DataFrame:
 DEDUPE_EXACT_REPEATS_SQL = "SELECT DISTINCT * FROM claim_records"
 
 
-def current_claims_with_details(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
+def current_claims_with_details(
+    claims: DataFrame, policies: DataFrame, customers: DataFrame, as_of: dt.date | None = None
+) -> DataFrame:
     """The wide table built from current versions only: each claim at most once."""
-    return wide_table(current_claims(claims), current_policies(policies), current_customers(customers))
+    return wide_table(current_claims(claims), current_policies(policies), current_customers(customers), as_of)
 
 
 def current_claims_with_details_job(spark: SparkSession, root: str) -> DataFrame:
     raw = RawZone(spark, root)
-    return current_claims_with_details(raw.claims, raw.policies, raw.customers)
+    return current_claims_with_details(raw.claims, raw.policies, raw.customers, AS_OF)
 
 
 CURRENT_CLAIMS_WITH_DETAILS_SQL = f"""
