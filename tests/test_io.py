@@ -226,3 +226,19 @@ def test_run_pipeline_over_a_zone(spark, data_dir, tmp_path):
     assert set(paths) == set(pipeline.PROCESSED_TABLES)
     assert_same_rows(spark.read.parquet(paths["claims_with_details"]), duck_connection(f"{data_dir}/sf0.001"),
                      CLAIMS_WITH_DETAILS_SQL)
+
+
+def test_command_line_nightly_and_refresh(spark, data_dir, tmp_path):
+    from claimwise.__main__ import main
+
+    src = _extracts(spark, data_dir, str(tmp_path / "in"))
+    zone = str(tmp_path / "zone")
+    args = ["nightly", "--zone", zone, "--database", "cli_db", "--as-of", "2025-01-01"]
+    for entity, path in src.items():
+        args += ["--extracts", f"{entity}={path}"]
+    paths = main(args)
+    assert set(paths) == set(pipeline.PROCESSED_TABLES)
+    assert_same_rows(spark.table("cli_db.claims_with_details"), duck_connection(f"{data_dir}/sf0.001"),
+                     CLAIMS_WITH_DETAILS_SQL)
+    again = main(["refresh", "--zone", zone, "--as-of", "2025-01-01", "--database", "cli_db"])
+    assert spark.read.parquet(again["claims_with_details"]).count() == spark.table("cli_db.claims_with_details").count()
