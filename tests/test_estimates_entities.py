@@ -120,3 +120,17 @@ def test_renewal_links_on_a_crowded_holder(spark):
     got = {r.id: r.component for r in connected_components(
         en.renewal_links(df.repartition(5)), df.select(F.col("policy_id").alias("id"))).collect()}
     assert got == _brute_force_chains(rows)
+
+
+def test_sample_fractions_per_stratum(spark):
+    from claimwise.operators.sketches import seeded_sample
+
+    # Made-up rows in two strata, sampled at different rates.
+    rows = spark.range(0, 40000).select(
+        F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"),
+        F.when(F.col("id") % 2 == 0, F.lit("a")).otherwise(F.lit("b")).alias("stratum"),
+    )
+    kept = seeded_sample(rows, "key", 0.01, 3, strata="stratum", fractions={"a": 0.5})
+    counts = {r.stratum: r["count"] for r in kept.groupBy("stratum").count().collect()}
+    assert abs(counts["a"] - 10000) <= 3 * math.sqrt(10000 * 0.25) + 1
+    assert abs(counts["b"] - 200) <= 3 * math.sqrt(200) + 1

@@ -79,8 +79,10 @@ def test_land_raw_round_trip_and_replace(spark, data_dir, tmp_path):
 
 
 def test_missing_input_raises(spark, tmp_path):
+    from claimwise.sources.tables import parquet_scan
+
     with pytest.raises(Exception):
-        spark.read.parquet(str(tmp_path / "nope")).collect()
+        parquet_scan(spark, str(tmp_path / "nope")).collect()
 
 
 def test_refresh_publish_register_and_republish(spark, data_dir, tmp_path):
@@ -242,3 +244,16 @@ def test_command_line_nightly_and_refresh(spark, data_dir, tmp_path):
                      CLAIMS_WITH_DETAILS_SQL)
     again = main(["refresh", "--zone", zone, "--as-of", "2025-01-01", "--database", "cli_db"])
     assert spark.read.parquet(again["claims_with_details"]).count() == spark.table("cli_db.claims_with_details").count()
+
+
+def test_schema_drift_reports_type_differences():
+    from claimwise.schemas import schema_of
+
+    stored = schema_of("claim_id string, claim_amount string, extra bigint")
+    declared = schema_of("ClaimID string, ClaimAmount double, CustomerID string")
+    assert set(catalog.schema_drift(stored, declared)) == {
+        ("claim_id", "string", "string", "match"),
+        ("claim_amount", "double", "string", "type_differs"),
+        ("extra", None, "bigint", "file_only"),
+        ("CustomerID", "string", None, "declared_only"),
+    }
