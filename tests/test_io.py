@@ -257,3 +257,14 @@ def test_schema_drift_reports_type_differences():
         ("extra", None, "bigint", "file_only"),
         ("CustomerID", "string", None, "declared_only"),
     }
+
+
+def test_declared_schema_read_fails_on_bad_value(spark, tmp_path):
+    from claimwise.schemas import schema_of
+
+    # Made-up extract with a premium that is not a number.
+    folder = tmp_path / "policies"
+    folder.mkdir()
+    (folder / "part.csv").write_text("policy_id,premium\nP1,10.5\nP2,abc\n")
+    with pytest.raises(Exception):
+        csv_scan(spark, str(folder), schema_of("policy_id string, premium double")).collect()
