@@ -30,13 +30,16 @@ DEDUPE_DELAY = "1 day"
 LATE_CLAIMS_DELAY = "30 days"
 
 
-def claim_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Claim rows arriving as Parquet files under ``source``, oldest files first."""
-    return (
-        spark.readStream.schema(CLAIM_RECORDS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def claim_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Claim rows arriving as Parquet files under ``source``, oldest files first.
+
+    ``files_per_batch`` caps the files in one micro-batch; without it each
+    batch takes every file that has arrived.
+    """
+    reader = spark.readStream.schema(CLAIM_RECORDS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def run_to_completion(query: StreamingQuery) -> None:
