@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.words import mix, pieces, shingle_hashes, word_hashes
+from claimwise.llm.words import distinct, mix, pieces, shingle_hashes, word_hashes
 from claimwise.operators.components import connected_components
 from claimwise.session import run_folder
 
@@ -77,7 +77,7 @@ def _sign(size: int):
                 counts, set_a, set_b = (np.zeros(piece.num_rows, np.int64) for _ in range(3))
                 filled = np.flatnonzero(np.diff(ends))
                 for i in filled:
-                    one = np.unique(shingles[ends[i] : ends[i + 1]])
+                    one = distinct(shingles[ends[i] : ends[i + 1]])
                     counts[i] = len(one)
                     set_a[i], set_b[i] = one.sum().view(np.int64), mix(one ^ np.uint64(size)).sum().view(np.int64)
                 keys = _index_keys(shingles, ends[filled]) if len(filled) else np.zeros((0, 0), np.int64)
@@ -102,7 +102,7 @@ def _collect_sets(size: int):
         for batch in batches:
             for piece in pieces(batch, "text"):
                 shingles, ends = shingle_hashes(*word_hashes(piece.column("text")), size)
-                sets = [np.unique(shingles[a:z]).view(np.int64) for a, z in zip(ends[:-1], ends[1:])]
+                sets = [distinct(shingles[a:z]).view(np.int64) for a, z in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"]
                 )

@@ -33,6 +33,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for integers, sorting is several times as fast as ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The array's UTF-8 bytes and the ``len + 1`` offsets of its texts; NULL is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
