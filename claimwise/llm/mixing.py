@@ -138,7 +138,7 @@ def mix_sources(documents: DataFrame, weigh=cycling_weights) -> tuple[DataFrame,
 def mix_shares_job(spark, root: str) -> DataFrame:
     """How many words the mix takes from every document, with its source's size and target."""
     placed, pieces = mix_sources(spark.read.parquet(f"{root}/documents.parquet"))
-    key = ["source_id", "start", "doc_id"]
+    key = ["source_id", "start"]  # no two documents with words start at the same place
     sums = pieces.groupBy(*key).agg(F.sum("words").alias("words"))
     taken = F.when(F.col("size") > 0, F.coalesce("words", F.lit(0))).otherwise(0).cast("long")
     return placed.drop("taken").join(sums, key, "left").select(
@@ -153,5 +153,6 @@ def mixed_documents(documents: DataFrame, weigh=cycling_weights) -> DataFrame:
         pieces.filter("first_word = 0").groupBy("doc_id", "start").agg(F.count("*").alias("n")).groupBy("doc_id").agg(F.max("n").alias("_copies")),
         "mix-copies",
     )
-    repeated = documents.join(small_side(copies), "doc_id")
+    copies = small_side(copies.withColumnRenamed("doc_id", "_doc_id"))
+    repeated = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)

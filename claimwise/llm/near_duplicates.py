@@ -36,12 +36,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.llm.words import distinct, mix, pieces, shingle_hashes, word_hashes
+from claimwise.llm.tables import small_side, stored
 from claimwise.operators.components import connected_components
 from claimwise.session import run_folder
 
 CHUNKS, WIDTH, BITS = 8, 5, 16
 BLOCK_MEMBERS = 500
-BROADCAST_IDS = 2_000_000
 
 _SEEDS = np.random.RandomState(7).randint(0, 2**31, CHUNKS * WIDTH, dtype=np.int64).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -168,8 +168,7 @@ def _stars(signed: DataFrame, folder: str) -> DataFrame:
 def _full_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The shingle sets of the documents named in ``ids``; few ids are broadcast, more are joined by a shuffle."""
     wanted = ids.select(F.col("id").alias("doc_id"))
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    texts = documents.join(wanted, "doc_id", "left_semi")
+    texts = documents.join(small_side(wanted), "doc_id", "left_semi")
     return texts.mapInArrow(_collect_sets(size), SETS).dropDuplicates(["id"])
 
 
@@ -240,6 +239,13 @@ def _links_past_hubs(compared: DataFrame, per_cent: int) -> DataFrame:
     )
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, per_cent: int = 80) -> DataFrame:
+    """``documents``, with all their columns, less all but the first ``doc_id`` of each group."""
+    groups = near_duplicate_groups(documents, shingle_words, per_cent)
+    dropped = stored(groups.filter(~F.col("kept")).select("doc_id").distinct(), "near-duplicates-dropped")
+    return documents.join(small_side(dropped), "doc_id", "left_anti").select(*documents.columns)
+
+
 def near_duplicate_groups_job(spark, root: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 85% alike."""
     return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet"), shingle_words=3, per_cent=85)

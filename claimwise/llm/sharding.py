@@ -70,12 +70,14 @@ def contiguous_shards(rows: DataFrame, size: Column, group: Column, order: list[
 
     ``size`` is a row's positive weight, ``group`` a hash that equal content
     shares, and ``order`` names columns that order the rows of a group. Equal
-    rows are kept, each with a slot of its own. An empty table gives no rows.
+    rows are kept, each with a slot of its own. An empty table gives no rows, and
+    columns named ``shard`` or ``slot`` are replaced.
     """
-    placed = stored(
-        _with_offsets(rows.withColumn("_size", size.cast("long")).withColumn("_group", group), ["_group", *order]),
-        "shard-offsets",
+    keys = [f"_order{i}" for i in range(len(order))]
+    packed = rows.select(
+        F.struct("*").alias("_row"), size.cast("long").alias("_size"), group.alias("_group"), *[F.col(c).alias(k) for c, k in zip(order, keys)]
     )
+    placed = stored(_with_offsets(packed, ["_group", *keys]), "shard-offsets")
     shard = F.lit(0)
     for cut in _cuts(placed, shards):
         shard = shard + (F.col("_at") + F.col("_size") / 2 > cut).cast("int")
@@ -84,7 +86,7 @@ def contiguous_shards(rows: DataFrame, size: Column, group: Column, order: list[
     return (
         dealt.join(F.broadcast(firsts), "shard")  # one row per shard
         .withColumn("slot", F.col("_nth") - F.col("_first"))
-        .select(*rows.columns, "shard", "slot")
+        .select(*[F.col("_row")[c].alias(c) for c in rows.columns if c not in ("shard", "slot")], "shard", "slot")
     )
 
 
@@ -110,3 +112,8 @@ def shard_assignment_job(spark, root: str, shards: int = 8) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def sharded_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
+    """``documents`` with all their columns, and the ``shard`` and ``slot`` of each row."""
+    return contiguous_shards(documents, text_bytes(), F.xxhash64("text"), ["doc_id"], shards)
