@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 
 from claimwise.llm.characters import code_units
 from claimwise.llm.samples import held_out, labelled_texts
+from claimwise.llm.tables import stored
 from claimwise.llm.words import distinct, pieces
 
 GRAMS = (3, 4, 5, 6, 7)
 BITS = 22
-TRAINING_ROWS = 16_000
+TRAINING_ROWS = 12_000
 LONGEST_TRAINING_TEXT = 200_000
 THRESHOLD = 0.3
 STEPS = 120
+FIT_BLOCK = 500
 
 
 @dataclass
@@ -91,15 +93,24 @@ def _sparse(wanted):
     return run
 
 
-def _fit(label: np.ndarray, row: np.ndarray, feature: np.ndarray, scale: np.ndarray, penalty: float = 2e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression over scaled 0/1 features, by full-batch Adam steps."""
+def _fit(label: np.ndarray, cuts: np.ndarray, feature: np.ndarray, scale: np.ndarray, penalty: float = 2e-4) -> tuple[np.ndarray, float]:
+    """Logistic regression over scaled 0/1 features, by full-batch Adam steps.
+
+    Text ``i`` has the features ``feature[cuts[i]:cuts[i + 1]]``. A step goes
+    through the texts in blocks, so it needs little memory besides its input.
+    """
     weight, mean, square = (np.zeros(len(scale) + 1) for _ in range(3))
     weight[-1] = np.log((label.sum() + 1) / (len(label) - label.sum() + 1))
-    value = scale[feature]
     for step in range(1, STEPS + 1):
-        odds = np.bincount(row, value * weight[feature], len(label)) + weight[-1]
-        error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - label) / len(label)
-        slope = np.append(np.bincount(feature, value * error[row], len(scale)) + penalty * weight[:-1], error.sum())
+        slope = np.append(penalty * weight[:-1], 0.0)
+        scaled = scale * weight[:-1]
+        for at in range(0, len(label), FIT_BLOCK):
+            end = min(at + FIT_BLOCK, len(label))
+            own, row = feature[cuts[at] : cuts[end]], np.repeat(np.arange(end - at), np.diff(cuts[at : end + 1]))
+            odds = np.bincount(row, scaled[own], end - at) + weight[-1]
+            error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - label[at:end]) / len(label)
+            slope[:-1] += scale * np.bincount(own, error[row], len(scale))
+            slope[-1] += error.sum()
         mean += 0.1 * (slope - mean)
         square += 0.001 * (slope**2 - square)
         weight -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -113,7 +124,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING
     from 0. Only those features of the sample reach the Spark driver.
     """
     spark = documents.sparkSession
-    sample = labelled_texts(documents, labels, "toxic", rows, LONGEST_TRAINING_TEXT)
+    sample = stored(labelled_texts(documents, labels, "toxic", rows, LONGEST_TRAINING_TEXT), "labelled-texts")
     counts = sample.mapInArrow(_count_by_label, "bucket long, toxic int, other int").groupBy("bucket").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other")
     )
@@ -130,10 +141,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING
     shared = spark.sparkContext.broadcast(wanted)
     drawn = sample.mapInArrow(_sparse(shared), "label int, buckets array<int>").toArrow()
     lists = drawn.column("buckets").combine_chunks()
-    place = np.zeros(2**BITS, np.int64)
+    place = np.zeros(2**BITS, np.int32)
     place[bucket] = np.arange(len(bucket))
-    row = np.repeat(np.arange(len(drawn)), np.diff(lists.offsets.to_numpy()))
-    found, intercept = _fit(drawn.column("label").to_numpy(), row, place[lists.flatten().to_numpy()], kept["ratio"].to_numpy())
+    found, intercept = _fit(
+        drawn.column("label").to_numpy(), lists.offsets.to_numpy(), place[lists.values.to_numpy()], kept["ratio"].to_numpy()
+    )
     weights[bucket] = found
     return ToxicityModel(weights, intercept)
 
