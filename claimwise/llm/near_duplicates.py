@@ -234,6 +234,7 @@ def _links_past_hubs(compared: DataFrame, per_cent: int) -> DataFrame:
     dealt = loose.withColumn("left", F.lit(True)).unionByName(others.withColumn("left", F.lit(False)))
     return (
         dealt.select("hub", "i", "j", "left", "id", "n", "linked", "deviation")
+        .repartition("hub", "i", "j")  # or all blocks of a hub would stay in the task of the join above
         .groupBy("hub", "i", "j")
         .applyInArrow(_links_in_block(per_cent), "src long, dst long")
     )
