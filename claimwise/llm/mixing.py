@@ -24,7 +24,7 @@ from claimwise.llm.tables import small_side, stored
 
 SLOTS = 65_536
 MOST_REPEATS = 3
-SLICE_ROWS = 20_000
+SLICE_ROWS = 2_000
 GOLDEN = 0.6180339887498949
 
 
