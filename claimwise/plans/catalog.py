@@ -22,7 +22,7 @@ from claimwise.plans import duckdb_sql as q
 from claimwise.schemas import DECLARED, schema_of
 from claimwise.session import run_folder
 from claimwise.sources.csv import csv_scan, write_csv
-from claimwise.sources.sinks import check_output_path
+from claimwise.sources.sinks import check_output_path, folders_read
 from claimwise.sources.tables import RawZone, raw_table
 
 # The catalog's declared columns of claim_data, as its DDL spells them.
@@ -82,8 +82,10 @@ def sql_export(spark: SparkSession, sql: str, out: str, database: str | None = N
     """Run ``sql`` (in ``database`` if given), store the result as CSV at ``out``
     and return it read back with the result's column names and types.
 
-    An ``out`` equal to, inside or containing the location of any table of the
-    database is refused before anything is written.
+    An ``out`` equal to, inside or containing a folder that the statement reads,
+    or the location of any table of the database, is refused before anything is
+    written. As a line that is empty would be skipped, the NULLs of a one-column
+    result are stored as ``\\N``.
     """
     previous = spark.catalog.currentDatabase()
     try:
@@ -92,19 +94,21 @@ def sql_export(spark: SparkSession, sql: str, out: str, database: str | None = N
             spark.catalog.setCurrentDatabase(database)
         result = spark.sql(sql)
         schema = result.schema
-        write_csv(result, out)
+        check_output_path(out, folders_read(result))
+        null = "\\N" if len(schema) == 1 else ""
+        write_csv(result, out, null)
     finally:
         spark.catalog.setCurrentDatabase(previous)
-    return csv_scan(spark, out, schema)
+    return csv_scan(spark, out, schema, null)
 
 
 def conform_schema(df: DataFrame, declared: str | StructType) -> DataFrame:
-    """Present ``df`` under a declared column list: by name, in declared order,
+    """Present ``df`` under a declared column list: by name in any case, in declared order,
     cast to the declared types, with declared-but-missing columns as NULL."""
     schema = schema_of(declared) if isinstance(declared, str) else declared
-    present = set(df.columns)
+    present = {c.lower() for c in df.columns}
     return df.select(*[
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        (F.col(f.name) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields
     ])
 

@@ -21,7 +21,7 @@ from claimwise.functions.labels import (
     canonical_status,
 )
 from claimwise.operators.versions import current_claims, current_customers, current_policies
-from claimwise.sources.tables import RawZone
+from claimwise.sources.tables import RawZone, stored_copy
 
 
 def shape_claims(claims: DataFrame) -> DataFrame:
@@ -67,6 +67,14 @@ class CurrentZone:
     def read(cls, spark: SparkSession, root: str) -> CurrentZone:
         return cls.from_raw(RawZone(spark, root))
 
+    def for_claim_joins(self) -> CurrentZone:
+        """The same zone with policies and customers stored once in the shared folder.
+
+        Adaptive execution splits a hot policy in a join only if both sides come
+        straight from a shuffle, which the window that picks latest versions prevents.
+        """
+        return CurrentZone(self.claims, stored_copy(self.policies, "policies"), stored_copy(self.customers, "customers"))
+
 
 def claims_per_policy(claims: DataFrame, *extra_keys: str, **aggs) -> DataFrame:
     """Aggregate claims per policy (and optional extra keys) before any join.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from claimwise.plans.processed import claims_with_details, customer_age, policy_duration
 from claimwise.session import run_folder
 from claimwise.sources.landing import land_raw, raw_path
-from claimwise.sources.sinks import overwrite_parquet
+from claimwise.sources.sinks import check_output_path, folders_read, overwrite_parquet
 from claimwise.sources.tables import RawZone
 
 PROCESSED_TABLES = ("claim_data", "customer_data", "policies_data", "claims_with_details")
@@ -42,11 +42,18 @@ def processed_tables(
 
 
 def publish_processed(
-    tables: dict[str, DataFrame], processed_root: str, inputs: tuple[str, ...] = ()
+    tables: dict[str, DataFrame], processed_root: str, inputs: tuple[str, ...]
 ) -> dict[str, str]:
-    """Overwrite ``<processed_root>/<name>`` for every table; returns the paths."""
+    """Overwrite ``<processed_root>/<name>`` for every table; returns the paths.
+
+    Every path is checked against ``inputs`` and what any of the tables reads
+    before the first one is written.
+    """
     root = processed_root.rstrip("/")
     paths = {name: f"{root}/{name}" for name in tables}
+    read = [*inputs, *(folder for df in tables.values() for folder in folders_read(df))]
+    for path in paths.values():
+        check_output_path(path, read)
     for name, df in tables.items():
         overwrite_parquet(df, paths[name], inputs)
     return paths

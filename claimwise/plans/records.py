@@ -27,7 +27,7 @@ from claimwise.operators.versions import (
 from claimwise.plans import duckdb_sql as q
 from claimwise.plans.processed import wide_table
 from claimwise.session import run_folder
-from claimwise.sources.tables import RawZone
+from claimwise.sources.tables import RawZone, stored_copy
 
 
 def claims_current_state_job(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +65,10 @@ def current_claims_with_details(
     claims: DataFrame, policies: DataFrame, customers: DataFrame, as_of: dt.date | None = None
 ) -> DataFrame:
     """The wide table built from current versions only: each claim at most once."""
-    return wide_table(current_claims(claims), current_policies(policies), current_customers(customers), as_of)
+    # Stored first, so that adaptive execution can split a hot policy in the join with claims.
+    policies = stored_copy(current_policies(policies), "policies")
+    customers = stored_copy(current_customers(customers), "customers")
+    return wide_table(current_claims(claims), policies, customers, as_of)
 
 
 def current_claims_with_details_job(spark: SparkSession, root: str) -> DataFrame:

@@ -206,7 +206,7 @@ def largest_claims_per_region(cz: CurrentZone, top: int = 3) -> DataFrame:
 
 
 def largest_claims_per_region_job(spark: SparkSession, root: str) -> DataFrame:
-    return largest_claims_per_region(CurrentZone.read(spark, root))
+    return largest_claims_per_region(CurrentZone.read(spark, root).for_claim_joins())
 
 
 LARGEST_CLAIMS_PER_REGION_SQL = f"""
@@ -625,7 +625,8 @@ def active_policies_by_month(
     pol = cz.policies.filter(
         F.col("type_value").isNotNull()
         & F.col("start_day").isNotNull()
-        & (F.col("end_date").isNull() | F.col("end_day").isNotNull())
+        # Open-ended, or with an end that does not come before the start.
+        & (F.col("end_date").isNull() | (F.col("end_day") >= F.col("start_day")))
     )
     first_on_or_after = F.when(
         F.dayofmonth("start_day") == 1, F.col("start_day")

@@ -5,8 +5,8 @@ The table is partitioned by ``claim_year`` and ``claim_month`` of the parsed
 NULL), so date-bounded queries read only their folders. Rows are rebalanced
 on the partition columns before writing; adaptive execution splits a month
 that is much larger than the others into several tasks, so one heavy month
-does not become one huge task. Overwrites are dynamic: a rerun replaces the
-partitions it writes and leaves no duplicate rows.
+does not become one huge task. A rerun replaces the whole table, so a claim
+whose loss date moved to another month is not left behind in the old one.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def write_claims_by_month(claims: DataFrame, path: str) -> str:
     (
         laid_out.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )

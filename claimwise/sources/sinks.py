@@ -10,21 +10,29 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterable
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+# Schemes under which one S3 bucket can be named.
+S3_SCHEMES = ("s3", "s3n", "s3a")
 
 
 def _normalized(uri: str) -> tuple[str, str, str]:
+    """Scheme, authority and path of ``uri`` as Spark resolves it.
+
+    A path without a scheme belongs to the default file system, and a relative
+    one to its working folder.
+    """
     parsed = urlparse(uri)
-    scheme = (parsed.scheme or "file").lower()
-    if len(scheme) == 1:
-        # A Windows drive letter, not a scheme.
-        scheme, path = "file", uri
-    else:
-        path = parsed.path if parsed.scheme else uri
-    path = posixpath.normpath(path or "/")
-    return scheme, parsed.netloc.lower(), path
+    if not parsed.scheme or (parsed.scheme == "file" and not parsed.netloc):
+        spark = SparkSession.active()
+        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        parsed = urlparse(uri)
+    scheme = "s3" if parsed.scheme.lower() in S3_SCHEMES else parsed.scheme.lower()
+    return scheme, parsed.netloc.lower(), posixpath.normpath(unquote(parsed.path) or "/")
 
 
 def _inside(child: tuple[str, str, str], parent: tuple[str, str, str]) -> bool:
@@ -43,8 +51,16 @@ def check_output_path(output: str, inputs: Iterable[str]) -> None:
             raise ValueError(f"output {output!r} overlaps input {path!r}; refusing to overwrite it")
 
 
+def folders_read(df: DataFrame) -> set[str]:
+    """The folders whose files ``df`` reads."""
+    return {file.rpartition("/")[0] for file in df.inputFiles()}
+
+
 def overwrite_parquet(df: DataFrame, path: str, inputs: Iterable[str] = ()) -> str:
-    """Replace the Parquet table at ``path`` with ``df``; errors propagate."""
-    check_output_path(path, inputs)
+    """Replace the Parquet table at ``path`` with ``df``; errors propagate.
+
+    The folders that ``df`` reads are always checked; ``inputs`` names others to protect.
+    """
+    check_output_path(path, [*inputs, *folders_read(df)])
     df.write.mode("overwrite").parquet(path)
     return path

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimwise.session import run_folder
+
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table from a file-system or object-store location.
@@ -48,3 +50,10 @@ class RawZone:
     @property
     def extracts(self) -> DataFrame:
         return self.table("extract_files")
+
+
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under the run's shared root, and read back."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

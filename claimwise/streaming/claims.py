@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from claimwise.functions.dates import AS_OF, parse_date_text, utc_date
 from claimwise.functions.labels import canonical_status
@@ -23,9 +24,6 @@ from claimwise.plans.processed import claims_with_details, customer_age, policy_
 from claimwise.schemas import CLAIM_RECORDS
 from claimwise.sources import upsert
 
-# Copies of a claim row share claim_id and loaded_at, so the de-duplication
-# state for a row can be dropped once the stream is this far past it.
-DEDUPE_DELAY = "1 day"
 # How long a loss day stays open for late claims before its count is final.
 LATE_CLAIMS_DELAY = "30 days"
 
@@ -103,24 +101,47 @@ def upsert_current_claims(
     )
 
 
-def dedupe_claims(stream: DataFrame, out: str, checkpoint: str, delay: str = DEDUPE_DELAY) -> StreamingQuery:
-    """Pass each distinct claim row once; re-sent copies are dropped.
+def _passed_before(spark: SparkSession, out: str, batch_id: int, days: list[dt.date]) -> DataFrame | None:
+    """Keys of the rows that other batches wrote for the given load days."""
+    try:
+        written = spark.read.parquet(out)
+    except AnalysisException:
+        return None  # nothing has been written yet
+    return written.filter((F.col("batch") != batch_id) & F.col("load_day").isin(days)).select("claim_id", "loaded_at")
 
-    Copies agree on ``(claim_id, loaded_at)``, which is the state key; the
-    watermark on ``loaded_at`` lets the state of rows older than ``delay``
-    be dropped, so state stays bounded on an endless stream.
+
+def dedupe_claims(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Pass each distinct claim row once, however late it or its copies arrive.
+
+    Copies agree on ``(claim_id, loaded_at)``. A batch is compared with what
+    earlier batches wrote for the same load days, so the output itself is the
+    memory and nothing expires. A batch replayed after a stop replaces its own
+    folder.
     """
-    distinct = stream.withWatermark("loaded_at", delay).dropDuplicates(["claim_id", "loaded_at"])
+    spark = stream.sparkSession
+    out = out.rstrip("/")
+
+    def pass_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["claim_id", "loaded_at"]).withColumn("load_day", utc_date("loaded_at"))
+        days = [r["load_day"] for r in batch.select(utc_date("loaded_at").alias("load_day")).distinct().collect()]
+        before = _passed_before(spark, out, batch_id, days)
+        if before is not None:
+            rows = rows.join(before, ["claim_id", "loaded_at"], "left_anti").select(*rows.columns)
+        rows.write.mode("overwrite").partitionBy("load_day").parquet(f"{out}/batch={batch_id}")
+
     return (
-        distinct.writeStream.format("parquet")
-        .option("path", out)
+        stream.writeStream.foreachBatch(pass_new)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_deduped(spark: SparkSession, out: str) -> DataFrame:
+    """The rows that ``dedupe_claims`` passed, without the folder columns."""
+    return spark.read.parquet(out).drop("batch", "load_day")
+
+
 def daily_claim_counts(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Rows per UTC load day and canonical status, updated every batch.
 
@@ -158,6 +179,7 @@ def late_claims_by_loss_day(
     loss = stream.withColumn("loss_at", midnight).filter(F.col("loss_at").isNotNull())
     per_day = (
         loss.withWatermark("loss_at", delay)
+        .dropDuplicates(["claim_id", "loss_at"])  # later versions and copies are the same claim
         .groupBy(F.window("loss_at", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("claims"))
         .select(utc_date("w.start").alias("loss_day"), "claims")

@@ -44,7 +44,7 @@ def test_csv_header_must_match_schema(spark, tmp_path):
         csv_scan(spark, str(tmp_path / "x"), df.schema).collect()
 
 
-def test_output_overlap_is_refused():
+def test_output_overlap_is_refused(spark):
     check_output_path("/data/out", ["/data/in"])
     for bad in ["/data/in", "/data/in/sub", "/data", "file:/data/in/"]:
         with pytest.raises(ValueError):
@@ -101,7 +101,7 @@ def test_refresh_publish_register_and_republish(spark, data_dir, tmp_path):
     assert spark.catalog.currentDatabase() == before
     assert spark.table("io_test_db.claim_data").count() == old.count()
     # Republish with fewer rows: the catalog name shows the new rows.
-    pipeline.publish_processed({"claim_data": old.limit(3)}, out)
+    pipeline.publish_processed({"claim_data": old.limit(3)}, out, ())
     catalog.register_tables(spark, "io_test_db", paths)
     assert spark.table("io_test_db.claim_data").count() == 3
     with pytest.raises(ValueError):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwise.functions.dates import age_in_years, duration_months, parse_date_text
-from claimwise.plans import processed
+from claimwise.plans import processed, records
 from tests.compare import assert_same_rows, duck_connection
 
 SCALES = ["sf0.001", "odd"]
@@ -124,13 +124,16 @@ def test_hot_policy_join_is_split_across_tasks(spark):
     try:
         for k, v in small.items():
             spark.conf.set(k, v)
-        joined = processed.claims_join_policies(claims, processed.policy_duration(policies))
-        assert len(joined.collect()) == 120000
-        plan = io.StringIO()
-        with contextlib.redirect_stdout(plan):
-            joined.explain()
-        assert "isFinalPlan=true" in plan.getvalue()
-        assert "skew=true" in plan.getvalue()
+        now = F.timestamp_seconds(F.lit(1_700_000_000))
+        customers = spark.createDataFrame([("C1", "x", "1980-01-01", "Male", "East")], "customer_id string, name string, dob string, gender string, region string")
+        current = records.current_claims_with_details(*[df.withColumn("loaded_at", now) for df in (claims, policies, customers)], dt.date(2024, 1, 1))
+        for joined in (processed.claims_join_policies(claims, processed.policy_duration(policies)), current):
+            assert len(joined.collect()) == 120000
+            plan = io.StringIO()
+            with contextlib.redirect_stdout(plan):
+                joined.explain()
+            assert "isFinalPlan=true" in plan.getvalue()
+            assert "skew=true" in plan.getvalue()
     finally:
         for k, v in before.items():
             if v is None:

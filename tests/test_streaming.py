@@ -52,7 +52,7 @@ def test_stream_jobs_resume_and_match_sql(spark, arrivals, tmp_path):
         jobs.run_to_completion(q)
     con = duck_connection(folder)
     assert_same_rows(jobs.read_enriched(spark, f"{work}/wide"), con, CLAIMS_WITH_DETAILS_SQL)
-    assert_same_rows(spark.read.parquet(f"{work}/dedupe"), con, "SELECT DISTINCT * FROM claim_records")
+    assert_same_rows(jobs.read_deduped(spark, f"{work}/dedupe"), con, "SELECT DISTINCT * FROM claim_records")
     latest = """SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY claim_id
                 ORDER BY loaded_at DESC) AS rn FROM claim_records) WHERE rn = 1"""
     assert_same_rows(upsert.read_current_table(spark, f"{work}/current"), con, latest)
