@@ -679,3 +679,74 @@ SELECT m.month_start, t.policy_type,
         AND (v.end_day IS NULL OR v.end_day >= m.month_start)) AS active_policies
 FROM m, t
 """
+
+
+# ---------------------------------------------------------------- customer_lifetime_value
+
+def customer_lifetime_value(cz: CurrentZone) -> DataFrame:
+    """Premiums minus approved claims of every customer, over all their current policies."""
+    approved = cz.claims.filter("status_value = 'Approved'").groupBy("policy_id").agg(F.sum("claim_amount").alias("approved"))
+    held = (
+        cz.policies.select("policy_id", "customer_id", "premium")
+        .join(approved, "policy_id", "left")
+        .groupBy("customer_id")
+        .agg(F.sum("premium").alias("premiums"), F.sum("approved").alias("approved"))
+    )
+    premium, claimed = F.coalesce("premiums", F.lit(0.0)), F.coalesce("approved", F.lit(0.0))
+    return cz.customers.select("customer_id").join(held, "customer_id", "left").select(
+        "customer_id",
+        premium.alias("premium_total"),
+        claimed.alias("approved_total"),
+        (premium - claimed).alias("lifetime_value"),
+    )
+
+
+def customer_lifetime_value_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_lifetime_value(CurrentZone.read(spark, root))
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH {q.CURRENT_CTES},
+a AS (SELECT policy_id, sum(claim_amount) AS approved FROM c WHERE status_value = 'Approved' GROUP BY 1),
+h AS (SELECT customer_id, coalesce(sum(premium), 0) AS premiums, coalesce(sum(approved), 0) AS approved
+      FROM p LEFT JOIN a ON a.policy_id = p.policy_id GROUP BY 1)
+SELECT u.customer_id, CAST(coalesce(premiums, 0) AS DOUBLE), CAST(coalesce(approved, 0) AS DOUBLE),
+       CAST(coalesce(premiums, 0) - coalesce(approved, 0) AS DOUBLE)
+FROM u LEFT JOIN h ON h.customer_id = u.customer_id
+"""
+
+
+# ---------------------------------------------------------------- premium_by_policy_year
+
+def premium_by_policy_year(cz: CurrentZone) -> DataFrame:
+    """Premium earned per calendar year and policy type; each day of a term earns an equal share.
+
+    A policy without a valid term counts whole under a NULL year.
+    """
+    start, end = F.col("start_day"), F.col("end_day")
+    years = F.when(end >= start, F.sequence(F.year(start), F.year(end))).otherwise(F.array(F.lit(None).cast("int")))
+    spread = cz.policies.filter("premium is not null").withColumn("calendar_year", F.explode(years))
+    year = F.col("calendar_year")
+    low = F.greatest(start, F.make_date(year, F.lit(1), F.lit(1)))
+    high = F.least(end, F.make_date(year, F.lit(12), F.lit(31)))
+    share = F.when(year.isNull(), 1.0).otherwise((F.datediff(high, low) + 1) / (F.datediff(end, start) + 1))
+    return spread.groupBy("calendar_year", F.col("type_value").alias("policy_type")).agg(
+        F.sum(F.col("premium") * share).alias("earned_premium")
+    )
+
+
+def premium_by_policy_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return premium_by_policy_year(CurrentZone.read(spark, root))
+
+
+PREMIUM_BY_POLICY_YEAR_SQL = f"""
+WITH {q.CURRENT_CTES},
+y AS (SELECT CAST(range AS INT) AS y FROM range(1900, 2200)),
+t AS (SELECT type_value, premium, start_day, end_day, end_day >= start_day AS valid FROM p WHERE premium IS NOT NULL)
+SELECT y.y AS calendar_year, type_value AS policy_type,
+       sum(premium * (date_diff('day', greatest(start_day, make_date(y.y, 1, 1)), least(end_day, make_date(y.y, 12, 31))) + 1)
+           / (date_diff('day', start_day, end_day) + 1)) AS earned_premium
+FROM t JOIN y ON valid AND y.y BETWEEN year(start_day) AND year(end_day) GROUP BY 1, 2
+UNION ALL
+SELECT NULL, type_value, sum(premium) FROM t WHERE valid IS NOT TRUE GROUP BY 2
+"""

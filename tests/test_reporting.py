@@ -23,6 +23,8 @@ CASES = [
     (r.customer_policy_summary_job, r.CUSTOMER_POLICY_SUMMARY_SQL),
     (r.policies_in_force_as_of_job, r.POLICIES_IN_FORCE_AS_OF_SQL),
     (r.active_policies_by_month_job, r.ACTIVE_POLICIES_BY_MONTH_SQL),
+    (r.customer_lifetime_value_job, r.CUSTOMER_LIFETIME_VALUE_SQL),
+    (r.premium_by_policy_year_job, r.PREMIUM_BY_POLICY_YEAR_SQL),
 ]
 
 
