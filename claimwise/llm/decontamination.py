@@ -47,7 +47,7 @@ def _rarest_terms(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """``(words, term, offset)``: each distinct window with its rarest term in the documents."""
     distinct = windows.select("words").distinct()
     placed = distinct.select("words", F.posexplode("words").alias("offset", "term"))
-    vocabulary = stored(placed.select("term").distinct(), "benchmark-terms")
+    vocabulary = placed.select("term").distinct()
     lengths = (
         documents.select(F.explode(terms()).alias("term")).join(small_side(vocabulary), "term").groupBy("term").agg(F.count("*").alias("postings"))
     )
@@ -68,15 +68,14 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, slack: int = 0) ->
     with ``phrase`` false.
     """
     anchors = stored(_rarest_terms(documents, benchmark_windows(benchmark)), "window-anchors")
-    wanted = stored(anchors.select("term").distinct(), "anchor-terms")
+    wanted = anchors.select("term").distinct()
     reach = WINDOW - 1 + slack
     before = F.least(F.col("at"), F.lit(reach))
-    postings = stored(
+    postings = (
         documents.select("doc_id", terms().alias("all"))
         .select("doc_id", "all", F.posexplode("all").alias("at", "term"))
         .join(small_side(wanted), "term", "left_semi")
-        .select("term", "doc_id", "at", before.alias("before"), F.slice("all", F.col("at") - before + 1, F.lit(2 * reach + 1)).alias("around")),
-        "anchor-postings",
+        .select("term", "doc_id", "at", before.alias("before"), F.slice("all", F.col("at") - before + 1, F.lit(2 * reach + 1)).alias("around"))
     )
     first = F.col("before") - F.col("offset")
     length = F.size("words")

@@ -18,5 +18,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def small_side(ids: DataFrame) -> DataFrame:
-    """Hint a broadcast for a stored table of narrow rows if it has at most ``BROADCAST_ROWS``; else leave it to a shuffle."""
+    """Hint a broadcast for a table of narrow rows, cheap to read twice, if it has at most ``BROADCAST_ROWS``; else leave it to a shuffle."""
     return F.broadcast(ids) if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else ids
