@@ -1,7 +1,9 @@
 """Upserting record versions into a current-state table, in place.
 
 The table holds one row per key and is stored partitioned by a hash bucket
-of the key (``_bucket``). Merging a batch:
+of the key. The bucket column's name ends in the number of buckets
+(``_bucket_of_64``), so a merge always uses the count the table was written
+with. Merging a batch:
 
 1. keeps the batch's latest row per key;
 2. reads only the target buckets the batch touches (partition pruning);
@@ -25,23 +27,33 @@ from pyspark.sql.utils import AnalysisException
 
 from claimwise.operators.versions import latest_per_key
 
-BUCKET = "_bucket"
+BUCKET_PREFIX = "_bucket_of_"
 DEFAULT_BUCKETS = 64
 
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def _bucket_column(table: DataFrame) -> str:
+    found = [c for c in table.columns if c.startswith(BUCKET_PREFIX)]
+    if not found:
+        raise ValueError(f"no {BUCKET_PREFIX}<n> column: this is not a current-state table written here")
+    return found[0]
+
+
+def _bucketed(df: DataFrame, key: str, bucket: str) -> DataFrame:
+    buckets = int(bucket.removeprefix(BUCKET_PREFIX))
+    return df.withColumn(bucket, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
 def write_current_table(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> str:
     """Write the latest row per key of ``df`` as a new bucketed current-state table."""
-    current = _bucketed(latest_per_key(df, key), key, buckets)
-    current.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    bucket = f"{BUCKET_PREFIX}{buckets}"
+    current = _bucketed(latest_per_key(df, key), key, bucket)
+    current.repartition(bucket).write.mode("overwrite").partitionBy(bucket).parquet(path)
     return path
 
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    table = spark.read.parquet(path)
+    return table.drop(_bucket_column(table))
 
 
 def merge_versions(
@@ -54,25 +66,28 @@ def merge_versions(
 ) -> str:
     """Merge ``batch`` into the bucketed current-state table at ``path``.
 
-    A missing table is created from the batch.
+    A missing table is created from the batch, with ``buckets`` buckets; an
+    existing one keeps its own count.
     """
     try:
-        columns = [c for c in spark.read.parquet(path).columns if c != BUCKET]
+        table = spark.read.parquet(path)
     except AnalysisException:
         return write_current_table(batch, path, key, buckets)
-    incoming = _bucketed(latest_per_key(batch.select(*columns), key), key, buckets)
-    touched = incoming.select(BUCKET).distinct()
-    stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+    bucket = _bucket_column(table)
+    columns = [c for c in table.columns if c != bucket]
+    incoming = _bucketed(latest_per_key(batch.select(*columns), key), key, bucket)
+    touched = incoming.select(bucket).distinct()
+    stored = table.join(F.broadcast(touched), bucket, "left_semi")
     merged = _bucketed(
-        latest_per_key(stored.select(*columns).unionByName(incoming.select(*columns)), key), key, buckets
+        latest_per_key(stored.select(*columns).unionByName(incoming.select(*columns)), key), key, bucket
     )
     staging = f"{(staging_root or path.rstrip('/') + '_staging').rstrip('/')}/{uuid.uuid4().hex}"
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.repartition(bucket).write.mode("overwrite").partitionBy(bucket).parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(bucket)
         .parquet(path)
     )
     return path

@@ -268,3 +268,13 @@ def test_declared_schema_read_fails_on_bad_value(spark, tmp_path):
     (folder / "part.csv").write_text("policy_id,premium\nP1,10.5\nP2,abc\n")
     with pytest.raises(Exception):
         csv_scan(spark, str(folder), schema_of("policy_id string, premium double")).collect()
+
+
+def test_merge_keeps_the_bucket_count_of_the_table(spark, tmp_path):
+    path = str(tmp_path / "current")
+    rows = spark.range(50).select(F.col("id").cast("string").alias("claim_id"), F.timestamp_seconds("id").alias("loaded_at"))
+    upsert.write_current_table(rows, path, "claim_id", buckets=8)
+    upsert.merge_versions(spark, path, rows.withColumn("loaded_at", F.timestamp_seconds(F.lit(1000))), "claim_id", buckets=5)
+    merged = upsert.read_current_table(spark, path)
+    assert merged.count() == merged.select("claim_id").distinct().count() == 50
+    assert merged.select("loaded_at").distinct().count() == 1
