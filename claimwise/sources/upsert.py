@@ -82,7 +82,7 @@ def merge_versions(
         latest_per_key(stored.select(*columns).unionByName(incoming.select(*columns)), key), key, bucket
     )
     staging = f"{(staging_root or path.rstrip('/') + '_staging').rstrip('/')}/{uuid.uuid4().hex}"
-    merged.repartition(bucket).write.mode("overwrite").partitionBy(bucket).parquet(staging)
+    merged.repartition(bucket).write.mode("error").partitionBy(bucket).parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
@@ -90,4 +90,7 @@ def merge_versions(
         .partitionBy(bucket)
         .parquet(path)
     )
+    # Only after the overwrite: until then this folder holds the merged buckets whole.
+    made = spark._jvm.org.apache.hadoop.fs.Path(staging)
+    made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
     return path

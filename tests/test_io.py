@@ -278,3 +278,4 @@ def test_merge_keeps_the_bucket_count_of_the_table(spark, tmp_path):
     merged = upsert.read_current_table(spark, path)
     assert merged.count() == merged.select("claim_id").distinct().count() == 50
     assert merged.select("loaded_at").distinct().count() == 1
+    assert not list((tmp_path / "current_staging").iterdir())  # the merge's own working copy is gone
