@@ -174,6 +174,27 @@ def test_suffix_tree_probabilities_sum_to_one_and_beat_words(spark, documents, e
     assert suffix_tree.score_texts(empty, suffix_tree.count_corpus(empty), suffix_tree.grow_tree(suffix_tree.count_corpus(empty))).count() == 0
 
 
+def test_contexts_stay_in_the_tree_when_the_rest_of_the_corpus_grows(spark, documents):
+    counts = suffix_tree.count_corpus(documents)
+    # A made-up count: a million million more bytes of one string that no text has.
+    more = spark.createDataFrame([(1, int.from_bytes(b"zzzzzz", "big"), 10**12)], "kind int, key long, n long")
+    few, many = (
+        {r.doc_id: r.score for r in suffix_tree.score_texts(documents, c, suffix_tree.grow_tree(c)).collect()} for c in (counts, counts.union(more))
+    )
+    assert many[6] > 1.3 * few[6]
+
+
+def test_scores_do_not_depend_on_where_contexts_are_looked_up(documents, monkeypatch):
+    counts = suffix_tree.count_corpus(documents)
+    scores = []
+    for share in (0, 1e-3, 2):
+        monkeypatch.setattr(suffix_tree, "COMMON_CONTEXT", share)
+        tree = suffix_tree.grow_tree(counts)
+        assert (tree.rare.count() > 0) == (share > 0)
+        scores.append([r.score for r in suffix_tree.score_texts(documents, counts, tree).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-4) and scores[0] == pytest.approx(scores[2], rel=1e-4)
+
+
 @pytest.mark.parametrize(
     "job,label,floor", [(toxicity.toxicity_scores_job, "toxic", 0.95), (quality.quality_scores_job, "quality", 0.97)]
 )
