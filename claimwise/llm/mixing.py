@@ -136,13 +136,13 @@ def mix_sources(documents: DataFrame, weigh=cycling_weights) -> tuple[DataFrame,
 
 
 def mix_shares_job(spark, root: str) -> DataFrame:
-    """How many words the mix takes from every document, with its source's size and target."""
+    """How many words the mix takes from every document and in which slot it first does, with its source's size and target."""
     placed, pieces = mix_sources(spark.read.parquet(f"{root}/documents.parquet"))
     key = ["source_id", "start"]  # no two documents with words start at the same place
-    sums = pieces.groupBy(*key).agg(F.sum("words").alias("words"))
+    sums = pieces.groupBy(*key).agg(F.sum("words").alias("words"), F.min("position").alias("position"))
     taken = F.when(F.col("size") > 0, F.coalesce("words", F.lit(0))).otherwise(0).cast("long")
     return placed.drop("taken").join(sums, key, "left").select(
-        "doc_id", "source", "size", "source_size", "target", taken.alias("taken")
+        "doc_id", "source", "size", "source_size", "target", taken.alias("taken"), F.when(F.col("size") > 0, F.col("position")).alias("position")
     )
 
 

@@ -79,6 +79,15 @@ def test_links_between_members_that_their_hub_does_not_link(spark):
     assert all(got[2 * k + 2] == got[2 * k + 1] for k in range(30))
 
 
+def test_mix_gives_each_document_its_first_slot(spark, tmp_path):
+    # Made-up texts: two sources of equal size take turns in the mix instead of following one another.
+    rows = [(i, " ".join(_words(i, 50)), "ab"[i % 2]) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    at = {s: [r.position for r in mixing.mix_shares_job(spark, str(tmp_path)).filter("taken > 0").collect() if r.source == s] for s in "ab"}
+    assert len(set(at["a"] + at["b"])) == len(at["a"]) + len(at["b"])
+    assert min(at["a"]) < max(at["b"]) and min(at["b"]) < max(at["a"])
+
+
 def test_shards_are_contiguous_equal_and_whole(documents, empty):
     many = documents.withColumn("text", F.substring("text", 1, 500)).crossJoin(documents.sparkSession.range(40).withColumnRenamed("id", "copy"))
     rows = sharding.sharded_documents(many, 4).collect()
