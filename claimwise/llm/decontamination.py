@@ -1,12 +1,12 @@
-"""Benchmark passages in training documents, found with a positional inverted index.
+"""Benchmark passages in training documents, found from their rarest terms.
 
 A window is ``WINDOW`` consecutive words of a benchmark item (a shorter item is
-one window). The documents' posting lists are counted for the benchmark's
-terms, and every window is looked up from its rarest term: only for those terms
-are postings stored, each with its document, position and the words around it.
-A window occurs where the words at the offset-adjusted positions agree, all of
-them in order for a phrase match, or all of them within ``slack`` extra words
-on either side for a proximity match.
+one window). The documents' occurrences of the benchmark's terms are counted, and
+every window is looked up from its rarest term: each occurrence of that term is
+compared with the window, together with the words around it, as the texts are
+read. No index is stored. A window occurs where all of its words follow in order
+for a phrase match, or all of them lie within ``slack`` extra words on either side
+for a proximity match.
 
 Everything is DataFrame work. The texts stay where they are; a frequent passage
 adds one posting per occurrence, and equal windows of many items are one window.
