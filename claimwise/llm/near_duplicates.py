@@ -241,10 +241,19 @@ def _links_past_hubs(compared: DataFrame, per_cent: int) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, per_cent: int = 80) -> DataFrame:
-    """``documents``, with all their columns, less all but the first ``doc_id`` of each group."""
-    groups = near_duplicate_groups(documents, shingle_words, per_cent)
-    dropped = stored(groups.filter(~F.col("kept")).select("doc_id").distinct(), "near-duplicates-dropped")
-    return documents.join(small_side(dropped), "doc_id", "left_anti").select(*documents.columns)
+    """``documents``, with all their columns, less all but the first ``doc_id`` of each group.
+
+    Rows are told apart by an id of their own, so those that share a ``doc_id`` are
+    kept or dropped each for its text, and of equal rows one stays.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "near-duplicates-rows")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, per_cent)
+    groups = stored(groups.select(F.col("doc_id").alias("_row"), "component_id"), "near-duplicates-groups")
+    shared = groups.groupBy("component_id").agg(F.count("*").alias("n")).filter("n > 1").select("component_id")
+    members = groups.join(shared, "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("first"))
+    dropped = stored(members.join(first, "component_id").filter("_row != first").select("_row"), "near-duplicates-dropped")
+    return rows.join(small_side(dropped), "_row", "left_anti").select(*documents.columns)
 
 
 def near_duplicate_groups_job(spark, root: str) -> DataFrame:

@@ -66,6 +66,12 @@ def test_near_duplicates_equal_all_pairs(documents, empty, size, per_cent):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_rows_that_share_an_id_are_dropped_each_for_its_text(spark):
+    one, other = " ".join(BASE), " ".join(_words(5, 60))
+    df = spark.createDataFrame([(1, one), (1, one), (2, one), (2, other)], "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates.without_near_duplicates(df).collect())) == [(1, one), (2, other)]
+
+
 def test_links_between_members_that_their_hub_does_not_link(spark):
     # 30 made-up pairs: both members of a pair share three edits of their own, too many to match the base text.
     rows = [(0, " ".join(BASE))]
