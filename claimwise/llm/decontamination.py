@@ -132,7 +132,8 @@ def contamination_job(spark, root: str) -> DataFrame:
     )
 
 
-def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a window of any benchmark item."""
-    hit = stored(find_passages(documents, benchmark).select("doc_id").distinct(), "contaminated")
+def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_words: int = 1) -> DataFrame:
+    """``documents`` without those that hold a window of any benchmark item of at least ``least_words`` words."""
+    items = benchmark.filter(F.size(terms()) >= least_words)
+    hit = stored(find_passages(documents, items).select("doc_id").distinct(), "contaminated")
     return documents.join(small_side(hit), "doc_id", "left_anti").select(*documents.columns)

@@ -17,6 +17,8 @@ from claimwise.llm.sharding import sharded_documents
 from claimwise.llm.tables import stored
 from claimwise.llm.toxicity import train_toxicity, without_toxic_texts
 
+LEAST_ITEM_WORDS = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out toxic texts; the classifier learns from the labelled rows of the raw documents."""
@@ -30,8 +32,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that hold ten consecutive words of a benchmark item, or a whole short item."""
-    return without_benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    """Leave out documents that hold ten consecutive words of a benchmark item, or a whole short item.
+
+    Items of fewer than ``LEAST_ITEM_WORDS`` words, such as "yes" or a city's name,
+    are common in clean texts and say nothing about where a text comes from.
+    """
+    return without_benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"), LEAST_ITEM_WORDS)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

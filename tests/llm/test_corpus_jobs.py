@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from claimwise.llm import archives, decontamination, inner_product, language, mixing, near_duplicates, quality, sharding, suffix_tree, toxicity
 
 DOCS = "doc_id long, text string, source string, lang string, n long, shard string"
@@ -144,6 +145,13 @@ def test_passages_equal_a_plain_scan(spark, documents, empty):
     assert decontamination.contamination(empty, benchmark).count() == 0
 
 
+def test_pipeline_keeps_texts_that_hold_a_very_short_item(spark, tmp_path):
+    spark.createDataFrame([(1, "Paris"), (2, "five words make an item")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [(1, "a trip to Paris in spring"), (2, "here five words make an item too")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_top_inner_products_equal_brute_force(spark):
     draw = np.random.RandomState(4)
     given = [(i, [float(x) for x in draw.randint(-4, 5, 6)]) for i in range(700)] + [(700, []), (701, [1.0, 2.0]), (702, None)]
