@@ -12,7 +12,8 @@ range holds index entries only, never payloads, and one URL's history may span
 ranges.
 
 Defined results: a NULL page is an empty payload; a NULL URL becomes a URN of the
-page's id. Repeated rows are records of their own.
+page's id. A NULL id or capture time is written as ``MISSING`` and read back as
+NULL, which sorts first; such a page is never a revisit for want of an id. Repeated rows are records of their own.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from claimwise.session import run_folder
 LEAST_SHARED = 100
 PAGES_PER_FILE = 5_000
 END_OF_RECORD = "\r\n\r\n"
+MISSING = "-"
 
 CAPTURES = (
     "url_key string, captured_at string, page_id long, url string, record_type string, "
@@ -55,14 +57,14 @@ def _record(payload: Column) -> Column:
     revisit = F.col("refers_to").isNotNull()
     held = F.when(revisit, "").otherwise(payload)
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
-    urn = lambda c: F.concat(F.lit("urn:page:"), c.cast("string"))
+    urn = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(c.cast("string"), F.lit(MISSING)))
     target = F.coalesce(F.regexp_replace("url", "[\\x00-\\x20\\x7F]+", "%20"), urn(F.col("page_id")))
     return F.concat(
         F.lit("WARC/1.0\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<"), urn(F.col("page_id")), F.lit(">"))),
         line("WARC-Target-URI", target),
-        line("WARC-Date", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.coalesce(F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(MISSING))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         line("X-Payload-Length", F.col("size")),
         F.when(revisit, line("WARC-Refers-To", F.concat(F.lit("<"), urn(F.col("refers_to")), F.lit(">")))).otherwise(""),
@@ -94,10 +96,11 @@ def _parse(name: str, packed: bytes) -> Iterator[dict]:
         end = body + int(head["Content-Length"])
         revisit = head["WARC-Type"] == "revisit"
         held = data[body:end]
+        page, captured = head["WARC-Record-ID"][10:-1], head["WARC-Date"]
         yield {
             "url_key": url_key(head["WARC-Target-URI"]),
-            "captured_at": head["WARC-Date"],
-            "page_id": int(head["WARC-Record-ID"][10:-1]),
+            "captured_at": None if captured == MISSING else captured,
+            "page_id": None if page == MISSING else int(page),
             "url": head["WARC-Target-URI"],
             "record_type": head["WARC-Type"],
             "payload_bytes": int(head["X-Payload-Length"]) if revisit else len(held),
@@ -115,7 +118,7 @@ _SCHEMA = pa.schema(
 
 
 def _key(entry: dict) -> tuple:
-    return tuple(entry[c] for c in ORDER)
+    return tuple((entry[c] is not None, entry[c]) for c in ORDER)
 
 
 def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -178,6 +178,17 @@ def test_archives_round_trip_and_merge_in_order(spark, tmp_path):
     assert {r.page_id: r.refers_to for r in rows if r.record_type == "revisit"} == {5: 3}
 
 
+def test_pages_without_id_or_time_are_archived(spark, tmp_path):
+    pages = [(None, "http://a.org/", "x" * 200, 5), (1, "http://a.org/", "x" * 200, None), (None, None, None, None), (2, "http://a.org/", "y", 7)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string, at long")
+    archives.write_archives(df.withColumn("captured_at", F.timestamp_seconds("at")), str(tmp_path / "warc"))
+    rows = archives.capture_index(spark, str(tmp_path / "warc")).collect()
+    assert [(r.page_id, r.captured_at, r.payload_bytes) for r in rows if r.url_key == "org,a)/"] == [
+        (1, None, 200), (None, "1970-01-01T00:00:05Z", 200), (2, "1970-01-01T00:00:07Z", 1)
+    ]
+    assert [(r.page_id, r.payload_bytes) for r in rows if r.url_key != "org,a)/"] == [(None, 0)]
+
+
 def test_loser_tree_merges_any_number_of_runs():
     entry = lambda n: {"url_key": str(n % 7), "captured_at": str(n % 3), "page_id": n}
     key = lambda e: (e["url_key"], e["captured_at"], e["page_id"])
