@@ -22,7 +22,7 @@ from claimwise.plans import duckdb_sql as q
 from claimwise.schemas import DECLARED, schema_of
 from claimwise.session import run_folder
 from claimwise.sources.csv import csv_scan, write_csv
-from claimwise.sources.sinks import check_output_path, folders_read
+from claimwise.sources.sinks import check_output_path, paths_read
 from claimwise.sources.tables import RawZone, raw_table
 
 # The catalog's declared columns of claim_data, as its DDL spells them.
@@ -46,6 +46,39 @@ def register_tables(spark: SparkSession, database: str, paths: dict[str, str]) -
         spark.sql(f"REFRESH TABLE {qualified}")
 
 
+def register_declared_tables(spark: SparkSession, database: str, paths: dict[str, str]) -> None:
+    """Make the processed tables at ``{name: path}`` queryable by name under exactly their declared columns.
+
+    Each becomes a persistent view over its folder, created only when absent. The
+    stored files keep all their columns, and what is published there later is what
+    the next query sees. Declared columns that are not stored are NULL.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    for name, path in paths.items():
+        stored = {c.lower() for c in spark.read.parquet(path).columns}
+        columns = ", ".join(
+            f"CAST({_quote(f.name) if f.name.lower() in stored else 'NULL'} AS {f.dataType.simpleString()}) AS {_quote(f.name)}"
+            for f in schema_of(DECLARED[name]).fields
+        )
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {_quote(database)}.{_quote(name)} AS SELECT {columns} FROM parquet.{_quote(path)}")
+
+
+def column_fill(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
+    """``(table_name, position, column_name, data_type, row_count, filled_count)`` of tables as queries by name see them."""
+    parts = []
+    for name in names:
+        table = spark.table(f"{_quote(database)}.{_quote(name)}")
+        entries = [
+            F.struct(
+                F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.count(F.lit(1)).alias("row_count"), F.count(_quote(f.name)).alias("filled_count"),
+            )
+            for i, f in enumerate(table.schema.fields, 1)
+        ]
+        parts.append(table.agg(F.array(*entries).alias("c")).select(F.lit(name).alias("table_name"), F.inline("c")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def registered_counts(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
     parts = [
         spark.table(f"{_quote(database)}.{_quote(n)}").agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -82,7 +115,7 @@ def sql_export(spark: SparkSession, sql: str, out: str, database: str | None = N
     """Run ``sql`` (in ``database`` if given), store the result as CSV at ``out``
     and return it read back with the result's column names and types.
 
-    An ``out`` equal to, inside or containing a folder that the statement reads,
+    An ``out`` equal to, inside or containing a table that the statement names,
     or the location of any table of the database, is refused before anything is
     written. As a line that is empty would be skipped, the NULLs of a one-column
     result are stored as ``\\N``.
@@ -94,7 +127,7 @@ def sql_export(spark: SparkSession, sql: str, out: str, database: str | None = N
             spark.catalog.setCurrentDatabase(database)
         result = spark.sql(sql)
         schema = result.schema
-        check_output_path(out, folders_read(result))
+        check_output_path(out, paths_read(result))
         null = "\\N" if len(schema) == 1 else ""
         write_csv(result, out, null)
     finally:
@@ -157,6 +190,16 @@ def register_processed_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return registered_counts(spark, database, list(paths))
 
 
+def declared_catalog_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows and values users find in every declared column of the refreshed tables."""
+    from claimwise.plans.pipeline import refresh_processed_zone
+
+    paths = refresh_processed_zone(spark, root, f"{run_folder(spark, 'declared')}/processed", AS_OF)
+    database = f"declared_{uuid.uuid4().hex[:10]}"
+    register_declared_tables(spark, database, paths)
+    return column_fill(spark, database, list(paths))
+
+
 def preview_processed_tables_job(spark: SparkSession, root: str) -> DataFrame:
     database, paths = _refreshed(spark, root)
     previews = {n: table_preview(spark, f"{_quote(database)}.{_quote(n)}") for n in paths}
@@ -233,3 +276,26 @@ UNION ALL SELECT 'claims_with_details', count(*) FROM claim_records c
   JOIN policy_records p ON c.policy_id = p.policy_id JOIN customer_records u ON p.customer_id = u.customer_id
 """
 
+
+def _fill_sql(table: str, source: str, computed: dict[str, str]) -> str:
+    """Counts per declared column of ``table``; columns that ``computed`` does not name are read from ``source`` as they are."""
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, {i} AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+        f"count(*) AS row_count, count({computed.get(f.name, f.name)}) AS filled_count FROM {source}"
+        for i, f in enumerate(schema_of(DECLARED[table]).fields, 1)
+    )
+
+
+_MISSING = {"first_name": "NULL", "last_name": "NULL"}
+_AGE = {"age": q.date_of("dob")}
+_DURATION = {"duration_months": f"{q.date_of('start_date')} - {q.date_of('end_date')}"}
+_JOINED = (
+    "(SELECT c.*, p.customer_id, p.start_date, p.end_date, u.dob FROM claim_records c "
+    "JOIN policy_records p ON c.policy_id = p.policy_id JOIN customer_records u ON p.customer_id = u.customer_id)"
+)
+DECLARED_CATALOG_TABLES_SQL = " UNION ALL ".join([
+    _fill_sql("claim_data", "claim_records", {"customer_id": "NULL"}),
+    _fill_sql("customer_data", "customer_records", _MISSING | _AGE),
+    _fill_sql("policies_data", "policy_records", _DURATION),
+    _fill_sql("claims_with_details", _JOINED, _MISSING | _AGE | _DURATION),
+])

@@ -9,14 +9,16 @@ then the connected components of the edges (``operators.components``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwise.operators.components import connected_components
 from claimwise.operators.ordered import next_in_group, running_max
+from claimwise.operators.versions import VERSION_COLUMN, current_policies
 from claimwise.plans.current import CurrentZone
-from claimwise.session import shared_root
-from claimwise.sources.tables import RawZone
+from claimwise.session import run_folder, shared_root
+from claimwise.sources.store import Store
+from claimwise.sources.tables import RawZone, stored_copy
 
 RENEWAL_WINDOW_DAYS = 31
 
@@ -34,12 +36,13 @@ def folded_name(name: str) -> F.Column:
     return F.lower(F.regexp_replace(F.trim(F.col(name)), r"\s+", " "))
 
 
-def duplicate_customer_clusters(cz: CurrentZone, policy_rows: DataFrame) -> DataFrame:
+def people(cz: CurrentZone, policy_rows: DataFrame) -> DataFrame:
+    """``(id, component)``: every current customer id with the smallest id of the same person."""
     nodes = cz.customers.select(F.col("customer_id").alias("id"))
-    people = cz.customers.filter(F.col("name").isNotNull() & F.col("dob_day").isNotNull()).select(
+    named = cz.customers.filter(F.col("name").isNotNull() & F.col("dob_day").isNotNull()).select(
         "customer_id", folded_name("name").alias("folded"), "dob_day"
     )
-    same_person = _star(people, ["folded", "dob_day"], "customer_id")
+    same_person = _star(named, ["folded", "dob_day"], "customer_id")
     holders = (
         policy_rows.select("policy_id", "customer_id")
         .filter(F.col("policy_id").isNotNull() & F.col("customer_id").isNotNull())
@@ -47,7 +50,11 @@ def duplicate_customer_clusters(cz: CurrentZone, policy_rows: DataFrame) -> Data
         .distinct()
     )
     same_policy = _star(holders, ["policy_id"], "customer_id")
-    comps = connected_components(same_person.unionByName(same_policy), nodes)
+    return connected_components(same_person.unionByName(same_policy), nodes)
+
+
+def duplicate_customer_clusters(cz: CurrentZone, policy_rows: DataFrame) -> DataFrame:
+    comps = people(cz, policy_rows)
     sized = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sized, "component").filter(F.col("cluster_size") >= 2).select(
         F.col("id").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size"
@@ -59,6 +66,52 @@ def duplicate_customer_clusters_job(spark: SparkSession, root: str) -> DataFrame
     return duplicate_customer_clusters(CurrentZone.from_raw(raw), raw.policies)
 
 
+def merged_customers(cz: CurrentZone, ids: DataFrame) -> DataFrame:
+    """One record per person: ``(customer_id, merged_ids, name, dob, gender, region, policies)``.
+
+    ``ids`` is the result of ``people``. The smallest id survives. Details come
+    whole from the person's latest record, so they always belong together.
+    Policies are counted per holder before they meet the ids, so a holder of very
+    many is one row by then.
+    """
+    held = cz.policies.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count("*").alias("held"))
+    details = ["name", "dob", "gender", "region"]
+    records = (
+        cz.customers.select("customer_id", VERSION_COLUMN, *details)
+        .join(ids.withColumnRenamed("id", "customer_id"), "customer_id")
+        .join(held, "customer_id", "left")
+    )
+    by_person = Window.partitionBy("component").orderBy(F.desc(VERSION_COLUMN), "customer_id")
+    latest = records.withColumn("nth", F.row_number().over(by_person)).filter("nth = 1").select("component", *details)
+    totals = records.groupBy("component").agg(
+        F.sort_array(F.collect_list("customer_id")).alias("merged_ids"), F.coalesce(F.sum("held"), F.lit(0)).alias("policies")
+    )
+    return totals.join(latest, "component").select(F.col("component").alias("customer_id"), "merged_ids", *details, "policies")
+
+
+def policies_of_survivors(policies: DataFrame, ids: DataFrame) -> DataFrame:
+    """``policies`` with each holder replaced by the person's surviving id; unknown and missing holders stay as given.
+
+    Only ids that change are looked up, so a hot holder is joined only if it was merged.
+    """
+    moved = ids.filter("id <> component").select(F.col("id").alias("customer_id"), "component")
+    survivor = F.coalesce("component", "customer_id").alias("customer_id")
+    return policies.join(moved, "customer_id", "left").select(*[survivor if c == "customer_id" else c for c in policies.columns])
+
+
+def merge_duplicate_customers(spark: SparkSession, raw: RawZone, root: str) -> Store:
+    """Write ``customers`` (one record per person) and ``policies`` (moved to the survivors) as one version of a store."""
+    cz = CurrentZone.from_raw(raw)
+    ids = stored_copy(people(cz, raw.policies), "people")
+    store = Store(spark, root)
+    store.publish({"customers": merged_customers(cz, ids), "policies": policies_of_survivors(current_policies(raw.policies), ids)})
+    return store
+
+
+def merge_duplicate_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    return merge_duplicate_customers(spark, RawZone(spark, root), run_folder(spark, "merged-customers")).read("customers")
+
+
 def renewal_links(policies: DataFrame) -> DataFrame:
     """Edges that connect exactly the renewal chains, without pairing a group.
 
@@ -152,7 +205,7 @@ r(x, y) AS (SELECT x, y FROM g UNION SELECT r.x, g.y FROM r JOIN g ON r.y = g.x)
 SELECT x AS policy_id, min(y) AS chain_id, count(*) AS chain_length FROM r GROUP BY x
 """
 
-DUPLICATE_CUSTOMER_CLUSTERS_SQL = """
+_PEOPLE_CTES = """
 WITH RECURSIVE
 c AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY loaded_at DESC) AS rn
                                   FROM customer_records) WHERE rn = 1),
@@ -166,5 +219,19 @@ g AS (SELECT a.customer_id AS x, b.customer_id AS y FROM people a JOIN people b
       UNION SELECT a.customer_id, b.customer_id FROM h a JOIN h b ON a.policy_id = b.policy_id
       UNION SELECT customer_id, customer_id FROM c),
 r(x, y) AS (SELECT x, y FROM g UNION SELECT r.x, g.y FROM r JOIN g ON r.y = g.x)
+"""
+
+DUPLICATE_CUSTOMER_CLUSTERS_SQL = _PEOPLE_CTES + """
 SELECT x AS customer_id, min(y) AS cluster_id, count(*) AS cluster_size FROM r GROUP BY x HAVING count(*) >= 2
 """
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = _PEOPLE_CTES + """
+, person AS (SELECT x AS id, min(y) AS survivor FROM r GROUP BY x),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY policy_id ORDER BY loaded_at DESC) AS rn FROM policy_records) WHERE rn = 1)
+SELECT survivor AS customer_id, list(id ORDER BY id) AS merged_ids,
+       arg_max(struct_pack(v := name), (loaded_at, -nth)).v AS name, arg_max(struct_pack(v := dob), (loaded_at, -nth)).v AS dob,
+       arg_max(struct_pack(v := gender), (loaded_at, -nth)).v AS gender, arg_max(struct_pack(v := region), (loaded_at, -nth)).v AS region,
+       CAST(sum((SELECT count(*) FROM p WHERE p.customer_id = id)) AS BIGINT) AS policies
+FROM (SELECT *, row_number() OVER (PARTITION BY survivor ORDER BY id) AS nth FROM person JOIN c ON c.customer_id = person.id)
+GROUP BY survivor
+"""

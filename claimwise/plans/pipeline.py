@@ -8,7 +8,9 @@ so a rerun after a stop at any step with the same ``as_of`` ends with the
 same tables and no extra rows; any failing step raises.
 
 Publishing four plain Parquet folders cannot be atomic as a set. A failure
-raises and the remedy is a rerun with the same ``as_of``.
+raises and the remedy is a rerun with the same ``as_of``. ``publish_version``
+publishes the same tables to a versioned store instead, which switches all of
+them at once.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 from claimwise.plans.processed import claims_with_details, customer_age, policy_duration
 from claimwise.session import run_folder
 from claimwise.sources.landing import land_raw, raw_path
-from claimwise.sources.sinks import check_output_path, folders_read, overwrite_parquet
+from claimwise.sources.sinks import check_output_path, overwrite_parquet, paths_read
+from claimwise.sources.store import Store
 from claimwise.sources.tables import RawZone
 
 PROCESSED_TABLES = ("claim_data", "customer_data", "policies_data", "claims_with_details")
@@ -51,7 +54,7 @@ def publish_processed(
     """
     root = processed_root.rstrip("/")
     paths = {name: f"{root}/{name}" for name in tables}
-    read = [*inputs, *(folder for df in tables.values() for folder in folders_read(df))]
+    read = [*inputs, *(path for df in tables.values() for path in paths_read(df))]
     for path in paths.values():
         check_output_path(path, read)
     for name, df in tables.items():
@@ -70,6 +73,19 @@ def refresh_processed_zone(
     return publish_processed(tables, processed_root, inputs)
 
 
+def publish_version(
+    spark: SparkSession, claims: DataFrame, policies: DataFrame, customers: DataFrame, root: str, as_of: dt.date | None = None
+) -> Store:
+    """Refresh the processed tables as one new version of the store at ``root``.
+
+    Readers of the store see all four tables of one run: those of the last run
+    until this one is complete, then its own. Earlier versions stay readable.
+    """
+    store = Store(spark, root)
+    store.publish(processed_tables(claims, policies, customers, as_of or dt.date.today()))
+    return store
+
+
 def published_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Rows read back from each published table: ``(table_name, row_count)``."""
     parts = [

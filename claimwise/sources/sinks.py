@@ -51,16 +51,30 @@ def check_output_path(output: str, inputs: Iterable[str]) -> None:
             raise ValueError(f"output {output!r} overlaps input {path!r}; refusing to overwrite it")
 
 
-def folders_read(df: DataFrame) -> set[str]:
-    """The folders whose files ``df`` reads."""
-    return {file.rpartition("/")[0] for file in df.inputFiles()}
+def paths_read(df: DataFrame) -> set[str]:
+    """The tables that the query of ``df`` names, each a folder or a single file.
+
+    They come from the query as written, its subqueries included, so a table is
+    found even if the optimizer has no need to read it.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    inner = plan.subqueriesAll()
+    found = set(df.inputFiles())
+    for part in (plan, *(inner.apply(i) for i in range(inner.size()))):
+        leaves = part.collectLeaves()
+        for leaf in (leaves.apply(i) for i in range(leaves.size())):
+            relation = leaf.relation() if leaf.getClass().getSimpleName() == "LogicalRelation" else None
+            if relation and relation.getClass().getSimpleName() == "HadoopFsRelation":
+                roots = relation.location().rootPaths()
+                found |= {roots.apply(i).toString() for i in range(roots.size())}
+    return found
 
 
 def overwrite_parquet(df: DataFrame, path: str, inputs: Iterable[str] = ()) -> str:
     """Replace the Parquet table at ``path`` with ``df``; errors propagate.
 
-    The folders that ``df`` reads are always checked; ``inputs`` names others to protect.
+    The tables that ``df`` reads are always checked; ``inputs`` names others to protect.
     """
-    check_output_path(path, [*inputs, *folders_read(df)])
+    check_output_path(path, [*inputs, *paths_read(df)])
     df.write.mode("overwrite").parquet(path)
     return path

@@ -1,96 +1,47 @@
-"""Upserting record versions into a current-state table, in place.
+"""Upserting record versions into a current-state table.
 
-The table holds one row per key and is stored partitioned by a hash bucket
-of the key. The bucket column's name ends in the number of buckets
-(``_bucket_of_64``), so a merge always uses the count the table was written
-with. Merging a batch:
-
-1. keeps the batch's latest row per key;
-2. reads only the target buckets the batch touches (partition pruning);
-3. keeps, per key, the row with the later version column from both;
-4. writes the merged buckets to a fresh staging folder, then replaces just
-   those buckets in the target with a dynamic partition overwrite.
+The table holds one row per key, in a store of its own (``sources.store``) that is
+divided by a hash of the key. Merging a batch keeps, per key, the row with the latest
+version from the batch and the stored buckets that it touches, writes those buckets
+to new folders and then switches readers to them in one step.
 
 A batch row replaces a stored row only when its version is later, nothing is
-deleted, and applying the same batch again changes nothing, so a merge cut
-short by a failure is repaired by rerunning it. Untouched buckets are never
-rewritten, so the cost follows the batch, not the table.
+deleted, and applying the same batch again changes nothing. A merge that stops at
+any point leaves the table as it was, and is repaired by running it again.
+Untouched buckets are never rewritten, so the cost follows the batch, not the table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from claimwise.operators.versions import latest_per_key
+from claimwise.sources.store import Store
 
-BUCKET_PREFIX = "_bucket_of_"
-DEFAULT_BUCKETS = 64
-
-
-def _bucket_column(table: DataFrame) -> str:
-    found = [c for c in table.columns if c.startswith(BUCKET_PREFIX)]
-    if not found:
-        raise ValueError(f"no {BUCKET_PREFIX}<n> column: this is not a current-state table written here")
-    return found[0]
+TABLE = "current"
 
 
-def _bucketed(df: DataFrame, key: str, bucket: str) -> DataFrame:
-    buckets = int(bucket.removeprefix(BUCKET_PREFIX))
-    return df.withColumn(bucket, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def write_current_table(df: DataFrame, path: str, key: str, buckets: int | None = None) -> str:
+    """Write the latest row per key of ``df`` as a new current-state table.
 
-
-def write_current_table(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Write the latest row per key of ``df`` as a new bucketed current-state table."""
-    bucket = f"{BUCKET_PREFIX}{buckets}"
-    current = _bucketed(latest_per_key(df, key), key, bucket)
-    current.repartition(bucket).write.mode("overwrite").partitionBy(bucket).parquet(path)
+    ``buckets`` fixes how finely the table is divided at first; by default that follows its rows.
+    """
+    store = Store(df.sparkSession, path)
+    store.commit({TABLE: store.write(latest_per_key(df, key), key, buckets)})
     return path
 
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    table = spark.read.parquet(path)
-    return table.drop(_bucket_column(table))
+    return Store(spark, path).read(TABLE)
 
 
-def merge_versions(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    key: str,
-    buckets: int = DEFAULT_BUCKETS,
-    staging_root: str | None = None,
-) -> str:
-    """Merge ``batch`` into the bucketed current-state table at ``path``.
-
-    A missing table is created from the batch, with ``buckets`` buckets; an
-    existing one keeps its own count.
-    """
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
+def merge_versions(spark: SparkSession, path: str, batch: DataFrame, key: str, buckets: int | None = None) -> str:
+    """Merge ``batch`` into the current-state table at ``path``; a missing table is created from the batch."""
+    store = Store(spark, path)
+    table = store.tables().get(TABLE)
+    if table is None:
         return write_current_table(batch, path, key, buckets)
-    bucket = _bucket_column(table)
-    columns = [c for c in table.columns if c != bucket]
-    incoming = _bucketed(latest_per_key(batch.select(*columns), key), key, bucket)
-    touched = incoming.select(bucket).distinct()
-    stored = table.join(F.broadcast(touched), bucket, "left_semi")
-    merged = _bucketed(
-        latest_per_key(stored.select(*columns).unionByName(incoming.select(*columns)), key), key, bucket
-    )
-    staging = f"{(staging_root or path.rstrip('/') + '_staging').rstrip('/')}/{uuid.uuid4().hex}"
-    merged.repartition(bucket).write.mode("error").partitionBy(bucket).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(bucket)
-        .parquet(path)
-    )
-    # Only after the overwrite: until then this folder holds the merged buckets whole.
-    made = spark._jvm.org.apache.hadoop.fs.Path(staging)
-    made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+    incoming = latest_per_key(batch, key)
+    merged = store.rewrite(table, incoming, lambda rows: latest_per_key(rows.unionByName(incoming.select(*rows.columns)), key))
+    store.commit({TABLE: merged})
     return path

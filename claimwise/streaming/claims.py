@@ -83,7 +83,7 @@ def read_enriched(spark: SparkSession, out: str) -> DataFrame:
 
 
 def upsert_current_claims(
-    stream: DataFrame, target: str, checkpoint: str, buckets: int = upsert.DEFAULT_BUCKETS
+    stream: DataFrame, target: str, checkpoint: str, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep a current-claims table: each batch is merged in by claim id, and a
     stored row is replaced only by a later version. Merging is idempotent, so a

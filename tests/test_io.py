@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from claimwise.plans import catalog, pipeline
 from claimwise.plans.processed import CLAIMS_WITH_DETAILS_SQL
 from claimwise.schemas import RAW_SCHEMAS
-from claimwise.sources import incremental, partitioned, upsert
+from claimwise.sources import incremental, partitioned, store, upsert
 from claimwise.sources.csv import CSV_WRITE_OPTIONS, csv_scan, write_csv
 from claimwise.sources.landing import land_raw, landed_counts
 from claimwise.sources.sinks import check_output_path
@@ -278,4 +278,48 @@ def test_merge_keeps_the_bucket_count_of_the_table(spark, tmp_path):
     merged = upsert.read_current_table(spark, path)
     assert merged.count() == merged.select("claim_id").distinct().count() == 50
     assert merged.select("loaded_at").distinct().count() == 1
-    assert not list((tmp_path / "current_staging").iterdir())  # the merge's own working copy is gone
+    assert {f.name for f in tmp_path.iterdir()} == {"current"}  # no working copy is left beside the table
+
+
+class _Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step", ["write", "commit", "rename"])
+def test_a_merge_stopped_at_any_step_loses_nothing(spark, tmp_path, monkeypatch, step):
+    path = str(tmp_path / "current")
+    rows = spark.range(100).select(F.col("id").cast("string").alias("claim_id"), F.timestamp_seconds("id").alias("loaded_at"))
+    later = rows.filter("claim_id < 5").withColumn("loaded_at", F.timestamp_seconds(F.lit(1000)))
+    upsert.write_current_table(rows, path, "claim_id", buckets=4)
+    before = _rows(upsert.read_current_table(spark, path))
+
+    def stop(*args, **kwargs):
+        raise _Stopped
+
+    with monkeypatch.context() as patch:
+        if step == "rename":
+            patch.setattr(store.json, "dumps", stop)  # after the commit file's draft was opened
+        else:
+            patch.setattr(store.Store, step, stop)
+        with pytest.raises(_Stopped):
+            upsert.merge_versions(spark, path, later, "claim_id")
+    assert _rows(upsert.read_current_table(spark, path)) == before
+    upsert.merge_versions(spark, path, later, "claim_id")
+    merged = upsert.read_current_table(spark, path)
+    assert merged.count() == 100 and merged.filter(F.col("loaded_at") == F.timestamp_seconds(F.lit(1000))).count() == later.count()
+
+
+def test_buckets_follow_the_size_of_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_BUCKET", 10)
+    path = str(tmp_path / "current")
+    rows = lambda a, b: spark.range(a, b).select(F.col("id").cast("string").alias("claim_id"), F.timestamp_seconds("id").alias("loaded_at"))
+    upsert.write_current_table(rows(0, 35), path, "claim_id")
+    counts = [store.Store(spark, path).tables()["current"].buckets]
+    for a in (35, 100, 200):
+        upsert.merge_versions(spark, path, rows(a, 2 * a), "claim_id")
+        counts.append(store.Store(spark, path).tables()["current"].buckets)
+    assert counts == [4, 4, 4, 37] and upsert.read_current_table(spark, path).count() == 35 + 35 + 100 + 200
+    held = store.Store(spark, path)
+    assert held.versions() == [1, 2, 3, 4] and held.read("current", 1).count() == 35
+    used = {f.split("/")[1] for f in held.tables()["current"].folders}
+    assert held.unused_folders(keep=1) and not any(name in folder for name in used for folder in held.unused_folders(keep=1))
