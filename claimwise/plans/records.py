@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwise.functions.dates import AS_OF
-from claimwise.functions.labels import canonical_status
+from claimwise.functions.labels import canonical_policy_type, canonical_status
 from claimwise.operators.ordered import next_in_group
 from claimwise.operators.versions import (
     current_claims,
@@ -160,6 +160,50 @@ FROM f JOIN d ON d.claim_id = f.claim_id AND d.rn = 1
 
 # ---------------------------------------------------------------- customer_history_intervals
 
+def decision_time_survival(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """``(policy_type, days, at_risk, decided, undecided_share)``: the share of claims still undecided after each number of days.
+
+    The product-limit estimate: claims without a decision are followed until the
+    latest row and then leave, undecided. Claims are counted per policy and number of
+    days before the join, so a policy with very many is a few rows by then.
+    """
+    end = claims.agg(F.max("loaded_at")).first()[0]
+    decision = F.when(canonical_status("status").isin("Approved", "Rejected"), F.col("loaded_at"))
+    followed = claims.groupBy("claim_id").agg(
+        F.min("loaded_at").alias("start"), F.min(decision).alias("decided_at"), F.max_by("policy_id", "loaded_at").alias("policy_id")
+    )
+    length = F.unix_micros(F.coalesce("decided_at", F.lit(end))) - F.unix_micros("start")
+    counted = followed.groupBy("policy_id", F.floor(length / MICROS_PER_DAY).cast("int").alias("days")).agg(
+        F.count("*").alias("ended"), F.count("decided_at").alias("decided")
+    )
+    types = current_policies(policies).select("policy_id", canonical_policy_type("policy_type").alias("policy_type"))
+    by_day = counted.join(types, "policy_id", "left").groupBy("policy_type", "days").agg(F.sum("ended").alias("ended"), F.sum("decided").alias("decided"))
+    order = Window.partitionBy("policy_type").orderBy("days")  # a row per number of days
+    at_risk = F.sum("ended").over(order.rowsBetween(0, Window.unboundedFollowing))
+    shares = by_day.withColumn("at_risk", at_risk).filter("decided > 0")
+    share = F.product(1 - F.col("decided") / F.col("at_risk")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return shares.select("policy_type", "days", "at_risk", "decided", share.alias("undecided_share"))
+
+
+def decision_time_survival_job(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawZone(spark, root)
+    return decision_time_survival(raw.claims, raw.policies)
+
+
+DECISION_TIME_SURVIVAL_SQL = f"""
+WITH e AS (SELECT max(loaded_at) AS latest FROM claim_records),
+c AS (SELECT claim_id, min(loaded_at) AS start, min(loaded_at) FILTER (lower(trim(status)) IN ('approved', 'rejected')) AS decided_at
+      FROM claim_records GROUP BY claim_id),
+d AS (SELECT {q.policy_type_of('p.policy_type')} AS t, c.decided_at IS NOT NULL AS decided,
+             CAST(floor((epoch_us(coalesce(c.decided_at, e.latest)) - epoch_us(c.start)) / 86400000000) AS INT) AS days
+      FROM c CROSS JOIN e JOIN {q.CURRENT_CLAIMS} k ON k.claim_id = c.claim_id LEFT JOIN {q.CURRENT_POLICIES} p ON p.policy_id = k.policy_id),
+g AS (SELECT t, days, count(*) FILTER (decided) AS decided, (SELECT count(*) FROM d o WHERE o.t IS NOT DISTINCT FROM d.t AND o.days >= d.days) AS at_risk
+      FROM d GROUP BY t, days)
+SELECT t AS policy_type, days, at_risk, decided, product(1 - decided / at_risk) OVER (PARTITION BY t ORDER BY days) AS undecided_share
+FROM g WHERE decided > 0
+"""
+
+
 def customer_history_intervals(customers: DataFrame) -> DataFrame:
     """Type-2 history: every distinct customer version with its validity interval.
 

@@ -12,10 +12,13 @@ which is how a scheduled incremental run uses them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from claimwise.functions.dates import AS_OF, parse_date_text, utc_date
@@ -27,6 +30,11 @@ from claimwise.sources import upsert
 # How long a loss day stays open for late claims before its count is final.
 LATE_CLAIMS_DELAY = "30 days"
 
+# A pending claim without a decision after this time is overdue.
+DECISION_TIME = dt.timedelta(days=90)
+DECISIONS = ("Approved", "Rejected")
+OVERDUE = "Overdue"
+
 
 def claim_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Claim rows arriving as Parquet files under ``source``, oldest files first.
@@ -164,6 +172,69 @@ def daily_claim_counts(stream: DataFrame, out: str, checkpoint: str) -> Streamin
     )
 
 
+def _first_decision(within: dt.timedelta, delay: dt.timedelta):
+    """Per claim: remember when it opened, and report it once, when it is decided or ``within`` has passed."""
+
+    def report(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        opened, reported = state.get if state.exists else (None, False)
+        outcome = decided = None
+        if state.hasTimedOut:
+            outcome = OVERDUE
+        else:
+            # Arrow hands over UTC wall-clock times.
+            rows = pd.concat(list(batches)).sort_values("loaded_at")
+            for status, at in zip(rows["status_value"], rows["loaded_at"]):
+                if reported or outcome:
+                    break
+                if opened is None:
+                    opened = at.to_pydatetime() if status == "Pending" else None
+                elif status in DECISIONS and at > pd.Timestamp(opened):
+                    outcome, decided = (status, at) if at - pd.Timestamp(opened) <= within else (OVERDUE, None)
+        if outcome:
+            yield pd.DataFrame({"claim_id": key[0], "opened_at": [pd.Timestamp(opened)], "outcome": outcome, "decided_at": [pd.Timestamp(decided)]})
+        state.update((opened, bool(reported or outcome)))
+        if opened is not None and not reported and not outcome:
+            # The watermark trails the latest row by ``delay``, so it passes this moment when ``within`` is over.
+            due = pd.Timestamp(opened, tz="UTC") + within - delay
+            state.setTimeoutTimestamp(max(int(due.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
+
+    return report
+
+
+def first_decisions(
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    within: dt.timedelta = DECISION_TIME,
+    delay: dt.timedelta = dt.timedelta(days=1),
+) -> StreamingQuery:
+    """Report each pending claim once: with its first decision, or as overdue when there is none ``within`` the time.
+
+    Appends ``(claim_id, opened_at, outcome, decided_at)`` to ``out``. A claim opens
+    with its first pending row. The state is one narrow row per claim, which also
+    keeps re-sent rows and later versions from reporting a claim again. Time is
+    that of the rows: a claim is overdue as soon as a later row shows that the time
+    has passed. Rows may arrive up to ``delay`` out of order.
+    """
+    seconds = f"{int(delay.total_seconds())} seconds"
+    rows = stream.select("claim_id", canonical_status("status").alias("status_value"), "loaded_at").withWatermark("loaded_at", seconds)
+    reports = rows.groupBy("claim_id").applyInPandasWithState(
+        _first_decision(within, delay),
+        "claim_id string, opened_at timestamp, outcome string, decided_at timestamp",
+        "opened_at timestamp_ntz, reported boolean",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return (
+        reports.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def late_claims_by_loss_day(
     stream: DataFrame, out: str, checkpoint: str, delay: str = LATE_CLAIMS_DELAY
 ) -> StreamingQuery:
@@ -176,7 +247,7 @@ def late_claims_by_loss_day(
     # The loss day as the instant of its UTC midnight: windows are aligned to
     # UTC days, so the day read back is the same in any session time zone.
     midnight = F.timestamp_seconds(F.unix_date(parse_date_text("claim_date")).cast("long") * 86400)
-    loss = stream.withColumn("loss_at", midnight).filter(F.col("loss_at").isNotNull())
+    loss = stream.withColumn("loss_at", midnight).filter(F.col("loss_at") <= F.col("loaded_at"))
     per_day = (
         loss.withWatermark("loss_at", delay)
         .dropDuplicates(["claim_id", "loss_at"])  # later versions and copies are the same claim

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ("claim_records", "policy_records", "customer_records", "extract_files")
+RAW_TABLES = ("claim_records", "policy_records", "customer_records", "extract_files", "policy_coverages", "claim_payments")
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwise.plans.processed import CLAIMS_WITH_DETAILS_SQL
+from claimwise.schemas import CLAIM_RECORDS
 from claimwise.sources import upsert
 from claimwise.streaming import claims as jobs
 from tests.compare import assert_same_rows, duck_connection, normalized
@@ -67,3 +68,37 @@ def test_replaying_a_batch_into_the_upsert_changes_nothing(spark, data_dir, tmp_
     first = normalized(upsert.read_current_table(spark, path).collect())
     upsert.merge_versions(spark, path, claims.filter(F.col("loaded_at") < F.lit(CUT)), "claim_id", 4)
     assert normalized(upsert.read_current_table(spark, path).collect()) == first
+
+
+def _made_up_claims(spark, rows):
+    """Claim rows of ``(claim_id, status, claim_date, day loaded)``; other columns are NULL."""
+    df = spark.createDataFrame(rows, "claim_id string, status string, claim_date string, day int")
+    df = df.withColumn("loaded_at", F.timestamp_seconds(F.lit(1_600_000_000) + F.col("day") * 86400))
+    given = {f.name: (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in CLAIM_RECORDS.fields}
+    return df.select(*given.values())
+
+
+def test_each_claim_is_reported_once_with_its_first_decision(spark, tmp_path):
+    # "kept" is decided in time, "slow" too late, "open" never, "late" after a stop; copies of old rows arrive again.
+    first = [("kept", "Pending", None, 0), ("kept", " approved", None, 5), ("slow", "Pending", None, 1), ("open", "PENDING", None, 2),
+             ("late", "Pending", None, 20), ("odd", "Approved", None, 3), ("new", "Pending", None, 60)]
+    second = [("kept", "Pending", None, 62), ("kept", "Rejected", None, 62), ("late", "Rejected", None, 110), ("slow", "Approved", None, 95), ("odd", "Approved", None, 111)]
+    third = [("slow", "Approved", None, 111), ("late", "Approved", None, 111), ("open", "Approved", None, 112)]
+    source, out, checkpoint = (str(tmp_path / name) for name in ("source", "out", "checkpoint"))
+    known = []
+    for i, rows in enumerate((first, second, third)):
+        _made_up_claims(spark, rows).coalesce(1).write.parquet(f"{source}/{i}")
+        jobs.run_to_completion(jobs.first_decisions(jobs.claim_stream(spark, f"{source}/*"), out, checkpoint))
+        known.append({r.claim_id: r.outcome for r in spark.read.parquet(out).collect()})
+        assert spark.read.parquet(out).count() == len(known[-1])
+    assert known[0] == {"kept": "Approved"}
+    assert known[1] == known[2] == {"kept": "Approved", "slow": "Overdue", "late": "Rejected", "open": "Overdue"}
+
+
+def test_a_loss_date_in_the_future_closes_no_day(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    # Loaded from 2020-09-13 on; the year 2994 is a made-up typing error.
+    for i, rows in enumerate(([("a", None, "2020-09-01", 0), ("b", None, "2994-01-01", 1)], [("c", None, "2020-09-02", 2), ("d", None, "2020-12-01", 90)])):
+        _made_up_claims(spark, rows).coalesce(1).write.parquet(f"{source}/{i}")
+        jobs.run_to_completion(jobs.late_claims_by_loss_day(jobs.claim_stream(spark, f"{source}/*"), out, str(tmp_path / "checkpoint")))
+    assert {str(r.loss_day): r.claims for r in spark.read.parquet(out).collect()} == {"2020-09-01": 1, "2020-09-02": 1}
