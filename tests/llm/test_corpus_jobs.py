@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import re
 import zlib
 
@@ -197,36 +198,86 @@ def test_loser_tree_merges_any_number_of_runs():
         assert list(archives.merge_runs(parts)) == sorted(itertools.chain(*parts), key=key)
 
 
-def test_suffix_tree_probabilities_sum_to_one_and_beat_words(spark, documents, empty):
-    counts = suffix_tree.count_corpus(documents)
+def _plain_tree_scores(texts, train):
+    """``(base, score)`` of every text under the same model, with strings of words as dictionary keys."""
+    end = b"\n"
+    lines = [[end, *(t or "").encode().lower().split(), end] for t in texts]
+    count = {}
+    for line in (lines[i] for i in train):
+        for size in range(1, suffix_tree.DEPTH + 2):
+            for at in range(0 if size > 1 else 1, len(line) - size + 1):
+                string = tuple(line[at : at + size])
+                count[string] = count.get(string, 0) + 1
+    words = {s: n for s, n in count.items() if len(s) == 1}
+    total, distinct = sum(words.values()), len(words)
+    base = lambda word: math.log((words.get((word,), 0) + 0.5) / (total + 0.5 * (distinct + 1)))
+    log = {s: base(s[0]) for s in words}
+    gains, others = {}, {}
+    for size in range(2, suffix_tree.DEPTH + 2):
+        listed = {}
+        for s, n in count.items():
+            if len(s) == size and n >= suffix_tree.LEAST_SEEN:
+                listed.setdefault(s[:-1], []).append(s)
+        for context, strings in listed.items():
+            seen, backoff = count[context], suffix_tree.BACKOFF
+            own = {s: math.log((count[s] + backoff * math.exp(log[s[1:]])) / (seen + backoff)) for s in strings}
+            left = max(1e-12, 1 - sum(math.exp(log[s[1:]]) for s in strings))
+            other = math.log((backoff + (seen - sum(count[s] for s in strings)) / left) / (seen + backoff))
+            divergence = sum(math.exp(own[s]) * (own[s] - log[s[1:]]) for s in strings) + math.exp(other) * left * other
+            kept = seen * divergence >= suffix_tree.LEAST_DIVERGENCE
+            if kept:
+                # What may follow a context has a probability of 1 in all.
+                assert sum(map(math.exp, own.values())) + left * math.exp(other) == pytest.approx(1)
+                others[context] = other
+                gains |= {s: own[s] - log[s[1:]] for s in strings}
+            log |= {s: own[s] if kept else log[s[1:]] for s in strings}
+    out = []
+    for line in lines:
+        score = first = sum(map(base, line[1:]))
+        for size in range(2, suffix_tree.DEPTH + 2):
+            for at in range(len(line) - size + 1):
+                string = tuple(line[at : at + size])
+                if string[:-1] in others:
+                    score += gains.get(string, others[string[:-1]])
+        out.append((first / math.log(10), score / math.log(10)))
+    return out
+
+
+@pytest.mark.parametrize("common,held", [(1e-6, 2_000_000), (1e-2, 50), (2, 50)])
+def test_text_probabilities_equal_a_plain_suffix_tree(documents, monkeypatch, common, held):
+    """The same scores wherever entries are looked up and however often tasks sum up their counts."""
+    monkeypatch.setattr(suffix_tree, "COMMON", common)
+    monkeypatch.setattr(suffix_tree, "HELD_KEYS", held)
+    train = [i for i in range(len(TEXTS)) if i % 5]
+    counts = suffix_tree.count_corpus(documents.filter("doc_id % 5 <> 0"))
+    got = {r.doc_id: r for r in suffix_tree.score_texts(documents, counts, suffix_tree.grow_tree(counts)).collect()}
+    seen = {w for i in train for w in (TEXTS[i] or "").encode().lower().split()}
+    for i, (base, score) in enumerate(_plain_tree_scores(TEXTS, train)):
+        words = (TEXTS[i] or "").encode().lower().split()
+        assert (got[i].base_score, got[i].score) == (pytest.approx(base), pytest.approx(score))
+        assert (got[i].n_tokens, got[i].n_known) == (len(words) + 1, sum(w in seen for w in words) + 1)
+        assert got[i].train_tokens == sum(len((TEXTS[k] or "").encode().split()) + 1 for k in train)
+
+
+def test_suffix_tree_without_training_texts(documents, empty):
+    counts = suffix_tree.count_corpus(empty)
     tree = suffix_tree.grow_tree(counts)
-    rest = 256 - tree.log.shape[1] + 1
-    total = (10.0 ** tree.log[:, :-1]).sum(1) + rest * 10.0 ** tree.log[:, -1]
-    assert np.allclose(total, 1, atol=1e-4)
-    got = {r.doc_id: r for r in suffix_tree.score_texts(documents, counts, tree).collect()}
-    assert got[0].n_tokens == 1 and got[0].score == pytest.approx(got[1].score) and got[6].score > got[6].base_score
-    assert suffix_tree.score_texts(empty, suffix_tree.count_corpus(empty), suffix_tree.grow_tree(suffix_tree.count_corpus(empty))).count() == 0
+    assert suffix_tree.score_texts(empty, counts, tree).count() == 0
+    assert suffix_tree.score_texts(documents, counts, tree).filter("score = base_score and n_known = 0").count() == len(TEXTS)
 
 
 def test_contexts_stay_in_the_tree_when_the_rest_of_the_corpus_grows(spark, documents):
     counts = suffix_tree.count_corpus(documents)
-    # A made-up count: a million million more bytes of one string that no text has.
-    more = spark.createDataFrame([(1, int.from_bytes(b"zzzzzz", "big"), 10**12)], "kind int, key long, n long")
-    few, many = (
-        {r.doc_id: r.score for r in suffix_tree.score_texts(documents, c, suffix_tree.grow_tree(c)).collect()} for c in (counts, counts.union(more))
-    )
-    assert many[6] > 1.3 * few[6]
+    # A made-up count: a million million more of one word that no text has.
+    more = spark.createDataFrame([(1, 12345, 0, 0, 10**12)], counts.schema)
+    few, many = ({r.context for r in suffix_tree.kept_contexts(c).select("context").distinct().collect()} for c in (counts, counts.union(more)))
+    assert few and few <= many
 
 
-def test_scores_do_not_depend_on_where_contexts_are_looked_up(documents, monkeypatch):
-    counts = suffix_tree.count_corpus(documents)
-    scores = []
-    for share in (0, 1e-3, 2):
-        monkeypatch.setattr(suffix_tree, "COMMON_CONTEXT", share)
-        tree = suffix_tree.grow_tree(counts)
-        assert (tree.rare.count() > 0) == (share > 0)
-        scores.append([r.score for r in suffix_tree.score_texts(documents, counts, tree).orderBy("doc_id").collect()])
-    assert scores[0] == pytest.approx(scores[1], rel=1e-4) and scores[0] == pytest.approx(scores[2], rel=1e-4)
+def test_contexts_improve_on_words_for_held_out_documents(spark, data_dir):
+    for folder in ("odd", "sf0.01"):
+        row = suffix_tree.text_probability_job(spark, f"{data_dir}/{folder}").filter("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+        assert row[0] / row[2] > row[1] / row[2] + 0.1
 
 
 @pytest.mark.parametrize(
