@@ -22,14 +22,17 @@ def raw_path(raw_root: str, table: str) -> str:
     return f"{raw_root.rstrip('/')}/{table}.parquet"
 
 
-def land_raw(spark: SparkSession, sources: dict[str, str], raw_root: str) -> dict[str, str]:
-    """Land ``{entity: csv_folder}`` into the raw zone; returns ``{entity: parquet path}``."""
+def land_raw(spark: SparkSession, sources: dict[str, str], raw_root: str, multi_line: bool = True) -> dict[str, str]:
+    """Land ``{entity: csv_folder}`` into the raw zone; returns ``{entity: parquet path}``.
+
+    ``multi_line=False`` splits large files over tasks, if no field holds line breaks.
+    """
     targets = {entity: raw_path(raw_root, ENTITY_TABLES[entity]) for entity in sources}
     for target in targets.values():
         check_output_path(target, sources.values())
     for entity, folder in sources.items():
         table = ENTITY_TABLES[entity]
-        overwrite_parquet(csv_scan(spark, folder, RAW_SCHEMAS[table]), targets[entity], sources.values())
+        overwrite_parquet(csv_scan(spark, folder, RAW_SCHEMAS[table], multi_line=multi_line), targets[entity], sources.values())
     return targets
 
 

@@ -323,3 +323,17 @@ def test_buckets_follow_the_size_of_the_table(spark, tmp_path, monkeypatch):
     assert held.versions() == [1, 2, 3, 4] and held.read("current", 1).count() == 35
     used = {f.split("/")[1] for f in held.tables()["current"].folders}
     assert held.unused_folders(keep=1) and not any(name in folder for name in used for folder in held.unused_folders(keep=1))
+
+
+def test_a_large_csv_file_is_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    rows = spark.range(20_000).select("id", F.concat(F.lit("note "), "id").alias("note"))
+    write_csv(rows.coalesce(1), path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+        assert csv_scan(spark, path, rows.schema).rdd.getNumPartitions() == 1
+        split = csv_scan(spark, path, rows.schema, multi_line=False)
+        assert split.rdd.getNumPartitions() > 4 and _rows(split) == _rows(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
