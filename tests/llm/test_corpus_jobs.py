@@ -243,7 +243,7 @@ def _plain_tree_scores(texts, train):
     return out
 
 
-@pytest.mark.parametrize("common,held", [(1e-6, 2_000_000), (1e-2, 50), (2, 50)])
+@pytest.mark.parametrize("common,held", [(1e-6, 1_000_000), (1e-2, 50), (2, 50)])
 def test_text_probabilities_equal_a_plain_suffix_tree(documents, monkeypatch, common, held):
     """The same scores wherever entries are looked up and however often tasks sum up their counts."""
     monkeypatch.setattr(suffix_tree, "COMMON", common)
