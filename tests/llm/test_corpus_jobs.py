@@ -243,10 +243,10 @@ def _plain_tree_scores(texts, train):
     return out
 
 
-@pytest.mark.parametrize("common,held", [(1e-6, 1_000_000), (1e-2, 50), (2, 50)])
-def test_text_probabilities_equal_a_plain_suffix_tree(documents, monkeypatch, common, held):
+@pytest.mark.parametrize("in_place,held", [(3_000_000, 1_000_000), (300, 50), (0, 50)])
+def test_text_probabilities_equal_a_plain_suffix_tree(documents, monkeypatch, in_place, held):
     """The same scores wherever entries are looked up and however often tasks sum up their counts."""
-    monkeypatch.setattr(suffix_tree, "COMMON", common)
+    monkeypatch.setattr(suffix_tree, "IN_PLACE", in_place)
     monkeypatch.setattr(suffix_tree, "HELD_KEYS", held)
     train = [i for i in range(len(TEXTS)) if i % 5]
     counts = suffix_tree.count_corpus(documents.filter("doc_id % 5 <> 0"))
