@@ -71,7 +71,7 @@ def contiguous_shards(rows: DataFrame, size: Column, group: Column, order: list[
     ``size`` is a row's positive weight, ``group`` a hash that equal content
     shares, and ``order`` names columns that order the rows of a group. Equal
     rows are kept, each with a slot of its own. An empty table gives no rows, and
-    columns named ``shard`` or ``slot`` are replaced.
+    columns named ``shard`` or ``slot``, in any case, are replaced.
     """
     keys = [f"_order{i}" for i in range(len(order))]
     packed = rows.select(
@@ -86,7 +86,7 @@ def contiguous_shards(rows: DataFrame, size: Column, group: Column, order: list[
     return (
         dealt.join(F.broadcast(firsts), "shard")  # one row per shard
         .withColumn("slot", F.col("_nth") - F.col("_first"))
-        .select(*[F.col("_row")[c].alias(c) for c in rows.columns if c not in ("shard", "slot")], "shard", "slot")
+        .select(*[F.col("_row")[c].alias(c) for c in rows.columns if c.lower() not in ("shard", "slot")], "shard", "slot")
     )
 
 

@@ -28,6 +28,12 @@ def test_shards_carry_size_and_checksum(spark, tmp_path):
     assert {r.law for r in rows} == {"bytes"} and all(0 <= r.shard < 8 and r.grown_shard is None for r in rows)
 
 
+def test_shards_replace_their_columns_in_any_case(spark):
+    df = spark.createDataFrame([(1, "a", "old", 7), (2, None, None, None)], "doc_id long, text string, Shard string, SLOT long")
+    rows = sharding.sharded_documents(df, 2)
+    assert rows.columns == ["doc_id", "text", "shard", "slot"] and rows.filter("shard in (0, 1) and slot = 0").count() == 2
+
+
 def test_contaminated_documents_name_their_items(spark, tmp_path):
     items = [(10, "one two three"), (9, "Two, three"), (8, "absent")]
     spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
