@@ -12,13 +12,10 @@ which is how a scheduled incremental run uses them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from claimwise.functions.dates import AS_OF, parse_date_text, utc_date
@@ -34,6 +31,8 @@ LATE_CLAIMS_DELAY = "30 days"
 DECISION_TIME = dt.timedelta(days=90)
 DECISIONS = ("Approved", "Rejected")
 OVERDUE = "Overdue"
+# What is kept of each opened claim between batches; ``latest`` is the latest arrival seen, in microseconds.
+KNOWN_CLAIMS = "claim_id string, opened_at timestamp, outcome string, decided_at timestamp, reported_in int, latest bigint"
 
 
 def claim_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -172,69 +171,78 @@ def daily_claim_counts(stream: DataFrame, out: str, checkpoint: str) -> Streamin
     )
 
 
-def _first_decision(within: dt.timedelta, delay: dt.timedelta):
-    """Per claim: remember when it opened, and report it once, when it is decided or ``within`` has passed."""
-
-    def report(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        opened, reported = state.get if state.exists else (None, False)
-        outcome = decided = None
-        if state.hasTimedOut:
-            outcome = OVERDUE
-        else:
-            # Arrow hands over UTC wall-clock times.
-            rows = pd.concat(list(batches)).sort_values("loaded_at")
-            for status, at in zip(rows["status_value"], rows["loaded_at"]):
-                if reported or outcome:
-                    break
-                if opened is None:
-                    opened = at.to_pydatetime() if status == "Pending" else None
-                elif status in DECISIONS and at > pd.Timestamp(opened):
-                    outcome, decided = (status, at) if at - pd.Timestamp(opened) <= within else (OVERDUE, None)
-        if outcome:
-            yield pd.DataFrame({"claim_id": key[0], "opened_at": [pd.Timestamp(opened)], "outcome": outcome, "decided_at": [pd.Timestamp(decided)]})
-        state.update((opened, bool(reported or outcome)))
-        if opened is not None and not reported and not outcome:
-            # The watermark trails the latest row by ``delay``, so it passes this moment when ``within`` is over.
-            due = pd.Timestamp(opened, tz="UTC") + within - delay
-            state.setTimeoutTimestamp(max(int(due.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
-
-    return report
-
-
-def first_decisions(
-    stream: DataFrame,
-    out: str,
-    checkpoint: str,
-    within: dt.timedelta = DECISION_TIME,
-    delay: dt.timedelta = dt.timedelta(days=1),
-) -> StreamingQuery:
+def _with_decisions(known: DataFrame, rows: DataFrame, batch_id: int, within: dt.timedelta) -> DataFrame:
+    """One row per opened claim after a batch: what was known before, brought up to date with the batch's ``rows``."""
+    events = known.unionByName(
+        rows.select("claim_id", canonical_status("status").alias("status_value"), "loaded_at", F.unix_micros("loaded_at").alias("latest")),
+        allowMissingColumns=True,
+    )
+    latest = F.lit(events.agg(F.max("latest")).first()[0])
+    opening = F.coalesce("opened_at", F.when(F.col("status_value") == "Pending", F.col("loaded_at")))
+    decides = F.col("status_value").isin(*DECISIONS) & (F.col("loaded_at") > F.col("first_opened"))
+    claims = (
+        events.withColumn("first_opened", F.min(opening).over(Window.partitionBy("claim_id")))
+        .groupBy("claim_id")
+        .agg(
+            # A reported claim stays as it was reported.
+            F.coalesce(F.max(F.when(F.col("reported_in").isNotNull(), F.col("opened_at"))), F.min("first_opened")).alias("opened_at"),
+            F.max("reported_in").alias("reported_before"),
+            F.max("outcome").alias("outcome_before"),
+            F.max("decided_at").alias("decided_before"),
+            F.min(F.when(decides, F.struct("loaded_at", "status_value"))).alias("decision"),
+        )
+        .filter(F.col("opened_at").isNotNull())
+    )
+    limit = F.unix_micros("opened_at") + F.lit(within // dt.timedelta(microseconds=1))
+    in_time = F.unix_micros("decision.loaded_at") <= limit
+    outcome = F.when(in_time, F.col("decision.status_value")).when(latest > limit, F.lit(OVERDUE))
+    reported = F.col("reported_before").isNotNull()
+    return claims.select(
+        "claim_id",
+        "opened_at",
+        F.when(reported, F.col("outcome_before")).otherwise(outcome).alias("outcome"),
+        F.when(reported, F.col("decided_before")).when(in_time, F.col("decision.loaded_at")).alias("decided_at"),
+        F.when(reported, F.col("reported_before")).when(outcome.isNotNull(), F.lit(batch_id)).alias("reported_in"),
+        latest.alias("latest"),
+    )
+
+
+def first_decisions(stream: DataFrame, out: str, checkpoint: str, within: dt.timedelta = DECISION_TIME) -> StreamingQuery:
     """Report each pending claim once: with its first decision, or as overdue when there is none ``within`` the time.
 
-    Appends ``(claim_id, opened_at, outcome, decided_at)`` to ``out``. A claim opens
-    with its first pending row. The state is one narrow row per claim, which also
-    keeps re-sent rows and later versions from reporting a claim again. Time is
-    that of the rows: a claim is overdue as soon as a later row shows that the time
-    has passed. Rows may arrive up to ``delay`` out of order.
+    Appends ``(claim_id, opened_at, outcome, decided_at)`` to ``out``, one folder per
+    batch. A claim opens with its first pending row. One narrow row per opened claim is
+    kept beside the checkpoint's own files, which also keeps re-sent rows and later
+    versions from reporting a claim again. Time is that of the rows: a claim is overdue
+    as soon as a later row shows that the time has passed.
+
+    Batches write what they know to two folders in turn, so a batch replayed after a
+    stop starts from the same knowledge and replaces its own reports.
     """
-    seconds = f"{int(delay.total_seconds())} seconds"
-    rows = stream.select("claim_id", canonical_status("status").alias("status_value"), "loaded_at").withWatermark("loaded_at", seconds)
-    reports = rows.groupBy("claim_id").applyInPandasWithState(
-        _first_decision(within, delay),
-        "claim_id string, opened_at timestamp, outcome string, decided_at timestamp",
-        "opened_at timestamp_ntz, reported boolean",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    spark = stream.sparkSession
+    out = out.rstrip("/")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        before, after = (f"{checkpoint.rstrip('/')}/claims/{i % 2}" for i in (batch_id - 1, batch_id))
+        reader = spark.read.schema(KNOWN_CLAIMS)
+        known = reader.parquet(before) if batch_id else spark.createDataFrame([], KNOWN_CLAIMS)
+        _with_decisions(known, batch, batch_id, within).write.mode("overwrite").parquet(after)
+        reports = reader.parquet(after).filter(F.col("reported_in") == batch_id)
+        reports.select("claim_id", "opened_at", "outcome", "decided_at").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
     return (
-        reports.writeStream.format("parquet")
-        .option("path", out)
+        stream.writeStream.foreachBatch(report)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_decisions(spark: SparkSession, out: str) -> DataFrame:
+    """The reports of ``first_decisions``, without the batch folder column."""
+    return spark.read.parquet(out).drop("batch")
+
+
 def late_claims_by_loss_day(
     stream: DataFrame, out: str, checkpoint: str, delay: str = LATE_CLAIMS_DELAY
 ) -> StreamingQuery:

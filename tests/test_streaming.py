@@ -95,6 +95,16 @@ def test_each_claim_is_reported_once_with_its_first_decision(spark, tmp_path):
     assert known[1] == known[2] == {"kept": "Approved", "slow": "Overdue", "late": "Rejected", "open": "Overdue"}
 
 
+def test_a_claim_that_arrives_out_of_order_is_still_reported(spark, tmp_path):
+    source, out, checkpoint = (str(tmp_path / name) for name in ("source", "out", "checkpoint"))
+    for i, rows in enumerate(([("a", "Pending", None, 0), ("b", "Pending", None, 50)], [("c", "Pending", None, 40), ("c", "Approved", None, 45)])):
+        _made_up_claims(spark, rows).coalesce(1).write.parquet(f"{source}/{i}")
+        jobs.run_to_completion(jobs.first_decisions(jobs.claim_stream(spark, f"{source}/*"), out, checkpoint))
+    reports = jobs.read_decisions(spark, out)
+    assert reports.columns == ["claim_id", "opened_at", "outcome", "decided_at"]
+    assert [(r.claim_id, r.outcome) for r in reports.collect()] == [("c", "Approved")]
+
+
 def test_a_loss_date_in_the_future_closes_no_day(spark, tmp_path):
     source, out = str(tmp_path / "source"), str(tmp_path / "out")
     # Loaded from 2020-09-13 on; the year 2994 is a made-up typing error.
