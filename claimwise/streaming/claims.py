@@ -134,7 +134,8 @@ def dedupe_claims(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuer
         before = _passed_before(spark, out, batch_id, days)
         if before is not None:
             rows = rows.join(before, ["claim_id", "loaded_at"], "left_anti").select(*rows.columns)
-        rows.write.mode("overwrite").partitionBy("load_day").parquet(f"{out}/batch={batch_id}")
+        # Rows of a day are brought together first, or every task would write a file for every day.
+        rows.hint("rebalance", "load_day").write.mode("overwrite").partitionBy("load_day").parquet(f"{out}/batch={batch_id}")
 
     return (
         stream.writeStream.foreachBatch(pass_new)

@@ -105,6 +105,16 @@ def test_a_claim_that_arrives_out_of_order_is_still_reported(spark, tmp_path):
     assert [(r.claim_id, r.outcome) for r in reports.collect()] == [("c", "Approved")]
 
 
+def test_deduped_rows_of_a_day_share_a_file(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    rows = [(f"claim {i}", "Pending", None, i % 3) for i in range(300)]
+    _made_up_claims(spark, rows).write.parquet(f"{source}/0")
+    jobs.run_to_completion(jobs.dedupe_claims(jobs.claim_stream(spark, f"{source}/*"), out, str(tmp_path / "checkpoint")))
+    passed = jobs.read_deduped(spark, out)
+    assert passed.count() == 300
+    assert len(passed.inputFiles()) == 3
+
+
 def test_a_loss_date_in_the_future_closes_no_day(spark, tmp_path):
     source, out = str(tmp_path / "source"), str(tmp_path / "out")
     # Loaded from 2020-09-13 on; the year 2994 is a made-up typing error.
