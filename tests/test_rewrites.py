@@ -102,6 +102,16 @@ def test_extracts_load_once_after_a_stop_and_another_chunk_size(spark, tmp_path)
     assert {r.extract_id: r.rows_loaded for r in incremental.commit_log(spark, log).collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 0}
 
 
+def test_a_run_takes_many_small_extracts_at_once(spark, tmp_path):
+    landing, raw, log = (str(tmp_path / n) for n in ("landing", "raw", "log"))
+    now = dt.datetime(2024, 1, 1)
+    rows = [("c1", "P1", "2024-01-01", 1.0, "Pending", "x", now, 7)]
+    spark.createDataFrame(rows, CLAIM_RECORDS).write.partitionBy("extract_id").options(**CSV_WRITE_OPTIONS).csv(f"{landing}/claims")
+    manifest = spark.range(1, 301).selectExpr("id AS extract_id", "'claims' AS entity", "'f' AS file_name", "timestamp'2024-01-01' AS landed_at")
+    assert incremental.load_pending_extracts(spark, manifest, landing, raw, log) == 1
+    assert {r.extract_id for r in incremental.commit_log(spark, log).collect() if r.rows_loaded == 1} == {7}
+
+
 def test_extract_with_swapped_header_is_an_error(spark, tmp_path):
     folder = tmp_path / "landing/claims/extract_id=1"
     folder.mkdir(parents=True)
