@@ -172,12 +172,13 @@ def check_customers(customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
 def split_clean_and_quarantine(checked: DataFrame, folder: str) -> tuple[str, str]:
     """Write valid rows to ``<folder>/clean`` and the rest to ``<folder>/quarantine``.
 
-    The checked rows are written once, partitioned by ``valid``, so a single
-    scan feeds both tables and every row lands in exactly one of them.
+    Every row lands in exactly one of them. Each table is written from a scan of its
+    own: to write both from one, every task would first have to sort all its rows.
     """
-    staged = f"{folder}/checked"
-    checked.write.mode("overwrite").partitionBy("valid").parquet(staged)
-    return f"{staged}/valid=true", f"{staged}/valid=false"
+    paths = f"{folder}/checked/valid=true", f"{folder}/checked/valid=false"
+    for path, rows in zip(paths, (checked.filter("valid"), checked.filter("not valid"))):
+        rows.drop("valid").write.mode("overwrite").parquet(path)
+    return paths
 
 
 def _validated(spark: SparkSession, checked: DataFrame, name: str, columns: list[str]) -> DataFrame:

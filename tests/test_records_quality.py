@@ -67,3 +67,10 @@ def test_every_row_lands_once(spark, data_dir, tmp_path):
 def test_added_quality_jobs_match_sql(spark, data_dir, scale, job, sql):
     folder = f"{data_dir}/{scale}"
     assert_same_rows(job(spark, folder), duck_connection(folder), sql)
+
+
+def test_both_validated_tables_exist_when_all_rows_are_valid(spark, tmp_path):
+    checked = spark.range(5).withColumn("valid", F.lit(True))
+    clean, quarantine = ql.split_clean_and_quarantine(checked, str(tmp_path / "v"))
+    assert spark.read.parquet(clean).count() == 5
+    assert spark.read.parquet(quarantine).count() == 0
