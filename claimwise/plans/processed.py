@@ -51,14 +51,14 @@ def policy_duration(policies: DataFrame) -> DataFrame:
     )
 
 
-def claims_join_policies(claims: DataFrame, policies_with_duration: DataFrame) -> DataFrame:
-    """Inner equi-join of claims to policies on ``policy_id``; 11 columns."""
+def claims_join_policies(claims: DataFrame, policies_with_duration: DataFrame, *more: str) -> DataFrame:
+    """Inner equi-join of claims to policies on ``policy_id``; 11 columns, and ``more`` of the policies."""
     c = claims.select(*CLAIM_JOIN_COLUMNS)
-    p = policies_with_duration.select(*POLICY_JOIN_COLUMNS)
+    p = policies_with_duration.select(*POLICY_JOIN_COLUMNS, *more)
     joined = c.join(p, "policy_id", "inner")
     return joined.select(
         "policy_id", "claim_id", "claim_date", "claim_amount", "status", "customer_id",
-        "policy_type", "start_date", "end_date", "premium", "duration_months",
+        "policy_type", "start_date", "end_date", "premium", "duration_months", *more,
     )
 
 
@@ -67,10 +67,15 @@ def claims_with_details(
     policies_with_duration: DataFrame,
     customers_with_age: DataFrame,
 ) -> DataFrame:
-    """The wide claims table: claims joined to policies, then to customers."""
-    cp = claims_join_policies(claims, policies_with_duration)
+    """The wide claims table: claims joined to policies with their customers.
+
+    Policies meet their customers first. So claims, by far the most rows, are
+    shuffled and sorted once and while they are narrow.
+    """
     cu = customers_with_age.select(*CUSTOMER_JOIN_COLUMNS)
-    return cp.join(cu, "customer_id", "inner").select(*WIDE_COLUMNS)
+    held = policies_with_duration.select(*POLICY_JOIN_COLUMNS).join(cu, "customer_id", "inner")
+    about_holder = [c for c in CUSTOMER_JOIN_COLUMNS if c != "customer_id"]
+    return claims_join_policies(claims, held, *about_holder).select(*WIDE_COLUMNS)
 
 
 def wide_table(

@@ -140,3 +140,9 @@ def test_hot_policy_join_is_split_across_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_claims_are_joined_once_to_policies_with_their_customers(spark, data_dir):
+    wide = processed.claims_with_details_job(spark, f"{data_dir}/sf0.001")
+    last = next(line for line in wide._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line)
+    assert "policy_id" in last and "customer_id" not in last
