@@ -26,6 +26,11 @@ from claimwise.sources import upsert
 
 # How long a loss day stays open for late claims before its count is final.
 LATE_CLAIMS_DELAY = "30 days"
+# The watermark before any claim has arrived.
+FIRST_WATERMARK = dt.date(1970, 1, 1)
+# What is kept between batches: the claims of open loss days, and the counts of closed ones.
+OPEN_CLAIMS = "claim_id string, loss_day date"
+LOSS_DAYS = "loss_day date, claims bigint"
 
 # A pending claim without a decision after this time is overdue.
 DECISION_TIME = dt.timedelta(days=90)
@@ -150,6 +155,15 @@ def read_deduped(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).drop("batch", "load_day")
 
 
+def _in_turn(checkpoint: str, name: str, batch_id: int) -> tuple[str, str]:
+    """The folders of what was known before a batch and of what is known after it.
+
+    They take turns, so a batch replayed after a stop starts from the same knowledge.
+    """
+    before, after = (f"{checkpoint.rstrip('/')}/{name}/{i % 2}" for i in (batch_id - 1, batch_id))
+    return before, after
+
+
 def daily_claim_counts(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Rows per UTC load day and canonical status, updated every batch.
 
@@ -244,31 +258,55 @@ def read_decisions(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).drop("batch")
 
 
+def _watermark(days: DataFrame, delay: str) -> dt.date:
+    """The day reached by the latest of the loss ``days`` less ``delay``; days before it are over."""
+    reached = days.agg(F.expr(f"to_date(CAST(max(loss_day) AS TIMESTAMP_NTZ) - INTERVAL '{delay}')")).first()[0]
+    return max(reached or FIRST_WATERMARK, FIRST_WATERMARK)
+
+
 def late_claims_by_loss_day(
     stream: DataFrame, out: str, checkpoint: str, delay: str = LATE_CLAIMS_DELAY
 ) -> StreamingQuery:
     """Claims per loss day, each day closed once the watermark passes it.
 
-    The event time is the loss date. A day's count is written when the
-    stream's watermark (latest loss date seen minus ``delay``) passes the end
-    of that day; claims that arrive for a day already closed are dropped.
+    The event time is the loss date, and the watermark is the latest loss date seen
+    minus ``delay``. ``out`` holds the counts of all days that it has passed. Claims
+    that arrive for a day already closed are dropped; a day stays open for one more
+    batch of the same run after the batch that moved the watermark past it.
+
+    Between batches the claims of open days are kept as narrow rows beside the
+    checkpoint's own files, and closed days as one count each. So what a batch costs
+    follows its rows and the open days, not the number of state partitions.
     """
-    # The loss day as the instant of its UTC midnight: windows are aligned to
-    # UTC days, so the day read back is the same in any session time zone.
-    midnight = F.timestamp_seconds(F.unix_date(parse_date_text("claim_date")).cast("long") * 86400)
-    loss = stream.withColumn("loss_at", midnight).filter(F.col("loss_at") <= F.col("loaded_at"))
-    per_day = (
-        loss.withWatermark("loss_at", delay)
-        .dropDuplicates(["claim_id", "loss_at"])  # later versions and copies are the same claim
-        .groupBy(F.window("loss_at", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("claims"))
-        .select(utc_date("w.start").alias("loss_day"), "claims")
-    )
+    spark = stream.sparkSession
+    watermarks: list[dt.date] = []  # those that the batches of this run started with
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before, after = _in_turn(checkpoint, "loss_days", batch_id)
+        claims, days = spark.read.schema(OPEN_CLAIMS), spark.read.schema(LOSS_DAYS)
+        known = claims.parquet(f"{before}/claims") if batch_id else spark.createDataFrame([], OPEN_CLAIMS)
+        closed = days.parquet(f"{before}/days") if batch_id else spark.createDataFrame([], LOSS_DAYS)
+        if not watermarks:
+            watermarks.append(_watermark(known.select("loss_day").union(closed.select("loss_day")), delay))
+        late = F.col("loss_day") <= F.lit(watermarks[-2:][0])
+
+        loss_day = parse_date_text("claim_date")
+        midnight = F.timestamp_seconds(F.unix_date(loss_day).cast("long") * 86400)  # in UTC
+        arrived = batch.filter(midnight <= F.col("loaded_at")).select("claim_id", loss_day.alias("loss_day"))
+        # Later versions and copies are the same claim.
+        arrived.union(known).filter(~late).distinct().write.mode("overwrite").parquet(f"{after}/claims")
+        per_day = F.count(F.lit(1)).alias("claims")
+        closed.union(known.filter(late).groupBy("loss_day").agg(per_day)).coalesce(1).write.mode("overwrite").parquet(f"{after}/days")
+
+        counts = days.parquet(f"{after}/days").union(claims.parquet(f"{after}/claims").groupBy("loss_day").agg(per_day))
+        counts = counts.persist()
+        watermarks.append(_watermark(counts, delay))
+        counts.filter(F.col("loss_day") < F.lit(watermarks[-1])).coalesce(1).write.mode("overwrite").parquet(out)
+        counts.unpersist()
+
     return (
-        per_day.writeStream.format("parquet")
-        .option("path", out)
+        stream.writeStream.foreachBatch(count)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )

@@ -122,3 +122,34 @@ def test_a_loss_date_in_the_future_closes_no_day(spark, tmp_path):
         _made_up_claims(spark, rows).coalesce(1).write.parquet(f"{source}/{i}")
         jobs.run_to_completion(jobs.late_claims_by_loss_day(jobs.claim_stream(spark, f"{source}/*"), out, str(tmp_path / "checkpoint")))
     assert {str(r.loss_day): r.claims for r in spark.read.parquet(out).collect()} == {"2020-09-01": 1, "2020-09-02": 1}
+
+
+def test_counts_between_batches_stay_in_few_files(spark, tmp_path):
+    source = str(tmp_path / "source")
+    _made_up_claims(spark, [("a", "Pending", "2020-09-01", 0), ("b", "Approved", "2020-12-01", 90)]).coalesce(1).write.parquet(source)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        for name, start in (("late", jobs.late_claims_by_loss_day),):
+            jobs.run_to_completion(start(jobs.claim_stream(spark, source), str(tmp_path / name), str(tmp_path / f"{name}_checkpoint")))
+            assert spark.read.parquet(str(tmp_path / name)).count() == {"late": 1}[name]
+            assert len(list((tmp_path / f"{name}_checkpoint").rglob("*"))) < 60
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_a_loss_day_takes_late_claims_until_it_is_closed(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    runs = [
+        # "b" comes in the batch right after the one that moved the watermark past its day, with a copy of "a".
+        [[("a", None, "2020-09-01", 0), ("x", None, "2020-12-01", 90)], [("b", None, "2020-09-01", 91), ("a", None, "2020-09-01", 91)]],
+        # The run before closed the day of "c", but not that of "d".
+        [[("c", None, "2020-09-01", 92), ("d", None, "2020-11-20", 92)], [("y", None, "2021-02-01", 150)]],
+    ]
+    seen = []
+    for i, batches in enumerate(runs):
+        for j, rows in enumerate(batches):
+            _made_up_claims(spark, rows).coalesce(1).write.parquet(f"{source}/{i}{j}")
+        jobs.run_to_completion(jobs.late_claims_by_loss_day(jobs.claim_stream(spark, f"{source}/*", 1), out, str(tmp_path / "checkpoint")))
+        seen.append({str(r.loss_day): r.claims for r in spark.read.parquet(out).collect()})
+    assert seen == [{"2020-09-01": 2}, {"2020-09-01": 2, "2020-11-20": 1, "2020-12-01": 1}]
