@@ -32,6 +32,8 @@ FIRST_WATERMARK = dt.date(1970, 1, 1)
 OPEN_CLAIMS = "claim_id string, loss_day date"
 LOSS_DAYS = "loss_day date, claims bigint"
 
+DAILY_COUNTS = "load_day date, status string, rows bigint"
+
 # A pending claim without a decision after this time is overdue.
 DECISION_TIME = dt.timedelta(days=90)
 DECISIONS = ("Approved", "Rejected")
@@ -167,19 +169,25 @@ def _in_turn(checkpoint: str, name: str, batch_id: int) -> tuple[str, str]:
 def daily_claim_counts(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Rows per UTC load day and canonical status, updated every batch.
 
-    The state holds one count per (day, status), a few thousand rows for
-    decades of data; each batch rewrites that small result table whole.
+    What is kept between batches is one count per (day, status), a few thousand rows
+    for decades of data, in a small table beside the checkpoint's own files. Each
+    batch adds its counts to it and rewrites the result table whole.
     """
-    counts = stream.groupBy(
-        utc_date("loaded_at").alias("load_day"), canonical_status("status").alias("status")
-    ).agg(F.count(F.lit(1)).alias("rows"))
+    spark = stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        before, after = _in_turn(checkpoint, "counts", batch_id)
+        reader = spark.read.schema(DAILY_COUNTS)
+        counts = batch.groupBy(
+            utc_date("loaded_at").alias("load_day"), canonical_status("status").alias("status")
+        ).agg(F.count(F.lit(1)).alias("rows"))
+        if batch_id:
+            counts = counts.unionByName(reader.parquet(before)).groupBy("load_day", "status").agg(F.sum("rows").alias("rows"))
+        counts.coalesce(1).write.mode("overwrite").parquet(after)
+        reader.parquet(after).write.mode("overwrite").parquet(out)
 
     return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        stream.writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -130,9 +130,9 @@ def test_counts_between_batches_stay_in_few_files(spark, tmp_path):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "60")
     try:
-        for name, start in (("late", jobs.late_claims_by_loss_day),):
+        for name, start in (("daily", jobs.daily_claim_counts), ("late", jobs.late_claims_by_loss_day)):
             jobs.run_to_completion(start(jobs.claim_stream(spark, source), str(tmp_path / name), str(tmp_path / f"{name}_checkpoint")))
-            assert spark.read.parquet(str(tmp_path / name)).count() == {"late": 1}[name]
+            assert spark.read.parquet(str(tmp_path / name)).count() == {"daily": 2, "late": 1}[name]
             assert len(list((tmp_path / f"{name}_checkpoint").rglob("*"))) < 60
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
