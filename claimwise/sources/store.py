@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimwise.operators.versions import latest_per_key
+
 BUCKET = "_store_bucket"
 ROWS_PER_BUCKET = 500_000
 
@@ -99,11 +101,13 @@ class Store:
             raise RuntimeError(f"version {version} of {self.root} was committed by another job")
         return version
 
-    def write(self, df: DataFrame, key: str | None = None, buckets: int | None = None) -> StoredTable:
+    def write(self, df: DataFrame, key: str | None = None, buckets: int | None = None, latest: bool = False) -> StoredTable:
         """Write ``df`` to new folders, for a later ``commit``.
 
         With ``key`` it is divided into ``buckets``, by default one for every
-        ``ROWS_PER_BUCKET`` rows. Rows with a NULL key share a bucket.
+        ``ROWS_PER_BUCKET`` rows. Rows with a NULL key share a bucket. With ``latest``
+        only the latest version of every key is kept; it is picked once the rows of a
+        bucket are together, so they are shuffled only once.
         """
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
@@ -111,29 +115,41 @@ class Store:
         if key is None:
             df.write.parquet(path)
             return StoredTable(schema, {folder: self.spark.read.schema(df.schema).parquet(path).count()})
+        if buckets is None and latest:
+            keys = df.agg(F.count_distinct(key)).first()[0]
+            buckets = max(1, -(-keys // ROWS_PER_BUCKET))
         if buckets is None:
             whole = self.write(df)
             df, buckets = self.frame(whole), max(1, -(-whole.rows // ROWS_PER_BUCKET))
-        placed = df.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-        placed.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+        placed = df.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).repartition(BUCKET)
+        if latest:
+            placed = latest_per_key(placed, [BUCKET, key])
+        placed.write.partitionBy(BUCKET).parquet(path)
         counts = self.spark.read.schema(placed.schema).parquet(path).groupBy(BUCKET).count().collect()  # one row per bucket
         return StoredTable(schema, {f"{folder}/{BUCKET}={b}": n for b, n in counts}, key, buckets)
 
-    def rewrite(self, table: StoredTable, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> StoredTable:
+    def rewrite(
+        self, table: StoredTable, keys: DataFrame, change: Callable[[DataFrame], DataFrame], latest: bool = False
+    ) -> StoredTable:
         """``table`` with the rows of all buckets that ``keys`` falls into replaced by ``change(rows)``.
 
         ``change`` keeps every other row as it is and adds none with other keys. A
-        table that has outgrown its buckets is divided anew as a whole.
+        table that has outgrown its buckets is divided anew as a whole. ``latest`` is
+        that of ``write``.
         """
         bucket = F.pmod(F.xxhash64(F.col(table.key)), F.lit(table.buckets)).cast("int")
         touched = {r[0] for r in keys.select(bucket).distinct().collect()}  # one row per bucket at most
         if table.rows > 2 * ROWS_PER_BUCKET * table.buckets:
-            return self.write(change(self.frame(table)), table.key)
+            return self.write(change(self.frame(table)), table.key, latest=latest)
         old = [f for f in table.folders if _bucket_of(f) in touched]
-        fresh = self.write(change(self.frame(table, old)), table.key, table.buckets)
+        fresh = self.write(change(self.frame(table, old)), table.key, table.buckets, latest)
         kept = {f: n for f, n in table.folders.items() if f not in old}
         return StoredTable(table.schema, kept | fresh.folders, table.key, table.buckets)
 
+    def merge(self, table: StoredTable, batch: DataFrame) -> StoredTable:
+        """``table``, which holds the latest version of every key, with the versions in ``batch`` merged in."""
+        return self.rewrite(table, batch, lambda rows: rows.unionByName(batch.select(*rows.columns)), latest=True)
+
     def publish(self, tables: dict[str, DataFrame]) -> int:
         """Write all ``tables`` whole and make them the current version together."""
         return self.commit({name: self.write(df) for name, df in tables.items()})

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.operators.versions import latest_per_key
 from claimwise.sources.store import Store
 
 TABLE = "current"
@@ -27,7 +26,7 @@ def write_current_table(df: DataFrame, path: str, key: str, buckets: int | None
     ``buckets`` fixes how finely the table is divided at first; by default that follows its rows.
     """
     store = Store(df.sparkSession, path)
-    store.commit({TABLE: store.write(latest_per_key(df, key), key, buckets)})
+    store.commit({TABLE: store.write(df, key, buckets, latest=True)})
     return path
 
 
@@ -41,7 +40,5 @@ def merge_versions(spark: SparkSession, path: str, batch: DataFrame, key: str, b
     table = store.tables().get(TABLE)
     if table is None:
         return write_current_table(batch, path, key, buckets)
-    incoming = latest_per_key(batch, key)
-    merged = store.rewrite(table, incoming, lambda rows: latest_per_key(rows.unionByName(incoming.select(*rows.columns)), key))
-    store.commit({TABLE: merged})
+    store.commit({TABLE: store.merge(table, batch)})
     return path

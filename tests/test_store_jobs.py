@@ -153,3 +153,16 @@ def test_outputs_may_stand_beside_single_file_inputs(spark, data_dir, tmp_path):
     assert spark.read.parquet(paths["claim_data"]).count() == spark.read.parquet(str(tmp_path / "claim_records.parquet")).count()
     with pytest.raises(ValueError):
         overwrite_parquet(spark.read.parquet(str(tmp_path / "claim_records.parquet")), str(tmp_path))
+
+
+def test_latest_versions_reach_their_buckets_in_one_shuffle(spark, tmp_path):
+    rows = spark.range(400).select((F.col("id") % 100).cast("string").alias("k"), F.timestamp_seconds("id").alias("loaded_at"), "id")
+    store = Store(spark, str(tmp_path / "store"))
+    store.commit({"current": store.write(rows, "k", latest=True)})
+    table = store.tables()["current"]
+    assert (table.rows, table.buckets) == (100, 1)
+    assert len(store._names("data")) == 1  # no copy of the whole table was written to count its rows
+    newer = spark.createDataFrame([("5", 1000, 7), ("6", 0, 8), ("new", 0, 9)], "k string, s long, id long")
+    merged = store.merge(table, newer.select("k", F.timestamp_seconds("s").alias("loaded_at"), "id"))
+    got = {r.k: r.id for r in store.frame(merged).collect()}
+    assert len(got) == 101 and (got["5"], got["6"], got["new"]) == (7, 306, 9)
