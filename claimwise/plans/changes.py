@@ -22,16 +22,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.operators.versions import latest_per_key
-from claimwise.plans.processed import wide_table
+from claimwise.operators.versions import VERSION_COLUMN
+from claimwise.plans.processed import CLAIM_JOIN_COLUMNS, CUSTOMER_JOIN_COLUMNS, POLICY_JOIN_COLUMNS, wide_table
 from claimwise.schemas import WIDE_COLUMNS
 from claimwise.sources.store import Store
 from claimwise.sources.tables import stored_copy
 
 KEYS = {"claims": "claim_id", "policies": "policy_id", "customers": "customer_id"}
+# What the wide table is made from; age and duration are derived.
+USED = {"claims": CLAIM_JOIN_COLUMNS, "policies": POLICY_JOIN_COLUMNS, "customers": CUSTOMER_JOIN_COLUMNS}
+DERIVED = ("age", "duration_months")
 WIDE, LOG = "claims_with_details", "changes"
 
 
+def _used(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """The given record versions, each with the columns that the wide table needs."""
+    given = {"claims": claims, "policies": policies, "customers": customers}
+    return {name: df.select(*(c for c in USED[name] if c not in DERIVED), VERSION_COLUMN) for name, df in given.items()}
+
+
 class DetailsStore:
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date):
         self.store = Store(spark, root)
@@ -39,23 +48,19 @@ class DetailsStore:
 
     def publish(self, claims: DataFrame, policies: DataFrame, customers: DataFrame) -> None:
         """Build all tables from every record version there is so far."""
-        given = {"claims": claims, "policies": policies, "customers": customers}
-        tables = {name: self.store.write(latest_per_key(df, KEYS[name]), KEYS[name]) for name, df in given.items()}
+        given = _used(claims, policies, customers)
+        tables = {name: self.store.write(df, KEYS[name], latest=True) for name, df in given.items()}
         current = [self.store.frame(tables[name]) for name in KEYS]
-        self.store.commit(tables | {WIDE: self.store.write(wide_table(*current, self.as_of), "claim_id")})
+        wide = wide_table(*current, self.as_of)  # a row per claim at most
+        self.store.commit(tables | {WIDE: self.store.write(wide, "claim_id", tables["claims"].buckets)})
 
     def details(self) -> DataFrame:
         return self.store.read(WIDE).select(*WIDE_COLUMNS)
 
     def apply(self, claims: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
         """Apply new record versions and return ``(claim_id, change)`` of the claims whose wide row changed."""
-        given = {"claims": claims, "policies": policies, "customers": customers}
         old = self.store.tables()
-        new = {}
-        for name, df in given.items():
-            key, batch = KEYS[name], latest_per_key(df, KEYS[name])
-            latest = lambda rows, batch=batch, key=key: latest_per_key(rows.unionByName(batch.select(*rows.columns)), key)
-            new[name] = self.store.rewrite(old[name], batch, latest)
+        new = {name: self.store.merge(old[name], df) for name, df in _used(claims, policies, customers).items()}
         current = {name: self.store.frame(table) for name, table in new.items()}
 
         holders = customers.select("customer_id").distinct()
