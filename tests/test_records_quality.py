@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from claimwise.operators.versions import distinct_rows
 from claimwise.plans import quality as ql
 from claimwise.plans import records as rc
 from tests.compare import assert_same_rows, duck_connection
@@ -74,3 +75,11 @@ def test_both_validated_tables_exist_when_all_rows_are_valid(spark, tmp_path):
     clean, quarantine = ql.split_clean_and_quarantine(checked, str(tmp_path / "v"))
     assert spark.read.parquet(clean).count() == 5
     assert spark.read.parquet(quarantine).count() == 0
+
+
+def test_repeats_are_looked_for_once_rows_are_dealt_out(spark):
+    rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("b", None), ("b", None), (None, 1.0), (None, 1.0)], "k string, x double")
+    kept = distinct_rows(rows)
+    assert kept.count() == 3
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.rindex("Aggregate") < plan.rindex("Exchange")  # inputs stand below
