@@ -103,9 +103,11 @@ def table_preview(spark: SparkSession, table: str, n: int = 5, order_by: list[st
 
 
 def table_locations(spark: SparkSession, database: str) -> list[str]:
-    """Storage locations of the tables registered in ``database``."""
+    """Storage locations of the tables registered in ``database``; temporary views have none."""
     locations = []
     for t in spark.catalog.listTables(database):
+        if t.isTemporary:
+            continue
         rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(database)}.{_quote(t.name)}").collect()
         locations += [r["data_type"] for r in rows if r["col_name"] == "Location"]
     return locations

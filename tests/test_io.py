@@ -337,3 +337,13 @@ def test_a_large_csv_file_is_split_unless_fields_hold_line_breaks(spark, tmp_pat
         assert split.rdd.getNumPartitions() > 4 and _rows(split) == _rows(rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_sql_export_works_beside_temporary_views(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "t"))
+    catalog.register_tables(spark, "export_views_db", {"numbers": str(tmp_path / "t")})
+    spark.range(1).createOrReplaceTempView("beside_the_export")
+    try:
+        assert catalog.sql_export(spark, "select id from numbers", str(tmp_path / "out"), "export_views_db").count() == 3
+    finally:
+        spark.catalog.dropTempView("beside_the_export")
