@@ -44,7 +44,9 @@ def partition_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def partitioned_claims_write_job(spark: SparkSession, root: str) -> DataFrame:
-    path = write_claims_by_month(current_claims(RawZone(spark, root).claims), run_folder(spark, "claims_by_month"))
+    # Dealt out by claim first: otherwise every task would sort all that it reads to find its latest versions.
+    claims = RawZone(spark, root).claims.repartition("claim_id")
+    path = write_claims_by_month(current_claims(claims), run_folder(spark, "claims_by_month"))
     return partition_counts(spark, path)
 
 

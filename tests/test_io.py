@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from claimwise.plans import catalog, pipeline
 from claimwise.plans.processed import CLAIMS_WITH_DETAILS_SQL
-from claimwise.schemas import RAW_SCHEMAS
+from claimwise.schemas import CLAIM_RECORDS, RAW_SCHEMAS
 from claimwise.sources import incremental, partitioned, store, upsert
 from claimwise.sources.csv import CSV_WRITE_OPTIONS, csv_scan, write_csv
 from claimwise.sources.landing import land_raw, landed_counts
@@ -347,3 +347,13 @@ def test_sql_export_works_beside_temporary_views(spark, tmp_path):
         assert catalog.sql_export(spark, "select id from numbers", str(tmp_path / "out"), "export_views_db").count() == 3
     finally:
         spark.catalog.dropTempView("beside_the_export")
+
+
+def test_latest_claims_are_picked_once_rows_are_dealt_out(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([], CLAIM_RECORDS).write.parquet(str(tmp_path / "claim_records.parquet"))
+    written = []
+    monkeypatch.setattr(partitioned, "write_claims_by_month", lambda claims, path: written.append(claims))
+    monkeypatch.setattr(partitioned, "partition_counts", lambda spark, path: None)
+    partitioned.partitioned_claims_write_job(spark, str(tmp_path))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.rindex("Sort") < plan.rindex("Exchange")  # inputs stand below
