@@ -37,6 +37,13 @@ def test_csv_round_trip_keeps_values(spark, tmp_path):
     assert _rows(inferred) == _rows(df)
 
 
+def test_compressed_csv_reads_back_alike(spark, tmp_path):
+    df = spark.createDataFrame(TRICKY, TRICKY_SCHEMA)
+    write_csv(df, str(tmp_path / "x"), compression="gzip")
+    assert list((tmp_path / "x").glob("*.csv.gz")) and not list((tmp_path / "x").glob("*.csv"))
+    assert _rows(csv_scan(spark, str(tmp_path / "x"), df.schema)) == _rows(df)
+
+
 def test_csv_header_must_match_schema(spark, tmp_path):
     df = spark.createDataFrame(TRICKY, TRICKY_SCHEMA)
     write_csv(df.select("b", "a", "c", "t"), str(tmp_path / "x"))
