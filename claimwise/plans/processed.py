@@ -62,6 +62,18 @@ def claims_join_policies(claims: DataFrame, policies_with_duration: DataFrame, *
     )
 
 
+def policies_with_holders(policies_with_duration: DataFrame, customers_with_age: DataFrame) -> DataFrame:
+    """Every policy row joined to the rows of its customer: what the wide table says besides the claim."""
+    cu = customers_with_age.select(*CUSTOMER_JOIN_COLUMNS)
+    return policies_with_duration.select(*POLICY_JOIN_COLUMNS).join(cu, "customer_id", "inner")
+
+
+def claims_with_holders(claims: DataFrame, held: DataFrame) -> DataFrame:
+    """The wide claims table from claims and ``policies_with_holders``."""
+    about_holder = [c for c in CUSTOMER_JOIN_COLUMNS if c != "customer_id"]
+    return claims_join_policies(claims, held, *about_holder).select(*WIDE_COLUMNS)
+
+
 def claims_with_details(
     claims: DataFrame,
     policies_with_duration: DataFrame,
@@ -72,10 +84,7 @@ def claims_with_details(
     Policies meet their customers first. So claims, by far the most rows, are
     shuffled and sorted once and while they are narrow.
     """
-    cu = customers_with_age.select(*CUSTOMER_JOIN_COLUMNS)
-    held = policies_with_duration.select(*POLICY_JOIN_COLUMNS).join(cu, "customer_id", "inner")
-    about_holder = [c for c in CUSTOMER_JOIN_COLUMNS if c != "customer_id"]
-    return claims_join_policies(claims, held, *about_holder).select(*WIDE_COLUMNS)
+    return claims_with_holders(claims, policies_with_holders(policies_with_duration, customers_with_age))
 
 
 def wide_table(

@@ -20,9 +20,10 @@ from pyspark.sql.utils import AnalysisException
 
 from claimwise.functions.dates import AS_OF, parse_date_text, utc_date
 from claimwise.functions.labels import canonical_status
-from claimwise.plans.processed import claims_with_details, customer_age, policy_duration
+from claimwise.plans.processed import claims_with_holders, customer_age, policies_with_holders, policy_duration
 from claimwise.schemas import CLAIM_RECORDS
 from claimwise.sources import upsert
+from claimwise.sources.tables import stored_copy
 
 # How long a loss day stays open for late claims before its count is final.
 LATE_CLAIMS_DELAY = "30 days"
@@ -75,12 +76,16 @@ def enrich_claims(
     re-plan inside a streaming plan). A batch writes its own folder
     ``<out>/batch=<id>`` in overwrite mode, so a batch replayed after a stop
     replaces its earlier output instead of adding to it.
+
+    Policies are joined to their customers once per run, with its first batch.
     """
-    policies_timed = policy_duration(policies)
-    customers_aged = customer_age(customers, as_of)
+    held = policies_with_holders(policy_duration(policies), customer_age(customers, as_of))
+    stored: list[DataFrame] = []
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        wide = claims_with_details(batch, policies_timed, customers_aged)
+        if not stored:
+            stored.append(stored_copy(held, "policies_with_holders"))
+        wide = claims_with_holders(batch, stored[0])
         wide.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
 
     return (

@@ -61,6 +61,23 @@ def test_stream_jobs_resume_and_match_sql(spark, arrivals, tmp_path):
     assert daily == con.execute("SELECT count(*) FROM claim_records").fetchone()[0]
 
 
+def test_enrichment_joins_policies_to_customers_once_a_run(spark, data_dir, tmp_path):
+    claims, policies, customers = (spark.read.parquet(f"{data_dir}/sf0.001/{t}_records.parquet") for t in ("claim", "policy", "customer"))
+    claims.repartition(3).write.parquet(str(tmp_path / "source"))
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(policy_type):
+        seen.add(1)
+        return policy_type
+
+    stream = jobs.claim_stream(spark, str(tmp_path / "source"), files_per_batch=1)
+    counting = policies.withColumn("policy_type", counted("policy_type"))
+    jobs.run_to_completion(jobs.enrich_claims(stream, counting, customers, str(tmp_path / "out"), str(tmp_path / "ck")))
+    assert len(list((tmp_path / "out").glob("batch=*"))) == 3
+    assert 0 < seen.value <= policies.count()
+
+
 def test_replaying_a_batch_into_the_upsert_changes_nothing(spark, data_dir, tmp_path):
     claims = spark.read.parquet(f"{data_dir}/sf0.001/claim_records.parquet")
     path = str(tmp_path / "current")
